@@ -42,9 +42,12 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _is_null(a) -> bool:
+    return a is None or a is pd.NA or a is pd.NaT or (isinstance(a, (float, np.floating)) and math.isnan(a))
+
+
 def _same(a, b, rtol: float, atol: float) -> bool:
-    a_null = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT
-    b_null = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
+    a_null, b_null = _is_null(a), _is_null(b)
     if a_null or b_null:
         return a_null and b_null
     if isinstance(a, (list, tuple, np.ndarray)) or isinstance(b, (list, tuple, np.ndarray)):
