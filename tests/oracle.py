@@ -14,12 +14,16 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-PLANS_DIR = os.path.join(os.path.dirname(__file__), "..", "tessera", "plans")
+SQL_DIRS = [os.path.join(os.path.dirname(__file__), "..", "tessera", d) for d in ("plans", "streaming")]
 
 
 def sql_text(name: str) -> str:
-    with open(os.path.join(PLANS_DIR, f"{name}.sql")) as f:
-        return f.read()
+    for d in SQL_DIRS:
+        path = os.path.join(d, f"{name}.sql")
+        if os.path.exists(path):
+            with open(path) as f:
+                return f.read()
+    raise FileNotFoundError(name)
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
