@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.hashing import uniform_from_text
 from tessera.operators import cells as C
 from tessera.operators.ordinal import rank_within
 from tessera.sources.tables import TableSet
@@ -224,3 +225,42 @@ def read_cells_text(spark: SparkSession, path: str) -> DataFrame:
         parts[1].cast("bigint").alias("j"),
         parts[2].cast("double").alias("v"),
     )
+
+
+# Largest expected number of joined (A, B) pairs the sampled estimate may form.
+SAMPLE_BUDGET = 20_000_000
+
+
+def sampled_product_estimate(
+    spark: SparkSession, tables_dir: str, budget: int = SAMPLE_BUDGET, seed: int = 42
+) -> DataFrame:
+    """Unbiased estimate of ``g/a * g/b`` for the group whose exact product is costliest.
+
+    The cost of a group is the number of joined pairs, ``sum over t of
+    nnz(A[:, t]) * nnz(B[t, :])``, computed from per-index counts. Inner
+    indices ``t`` are kept with probability ``p = min(1, budget / cost)``
+    (a hash of seed, group and ``t``, so the sample is the same on every
+    run and layout), and each kept product is weighted by ``1 / p``. With
+    ``p = 1`` the estimate is the exact product. Columns: ``group_name, i,
+    j, v, sample_rate``.
+    """
+    cells, info = _inputs(spark, tables_dir)
+    comp = C.compacted(cells, info)
+    fits = C.group_shapes(info, "a", "b").where("fits").select("group_name")
+    a = C.group_operand(comp, "a").join(fits, "group_name", "left_semi")
+    b = C.group_operand(comp, "b").join(fits, "group_name", "left_semi")
+    a_counts = a.groupBy("group_name", F.col("j").alias("t")).agg(F.count(F.lit(1)).alias("na"))
+    b_counts = b.groupBy("group_name", F.col("i").alias("t")).agg(F.count(F.lit(1)).alias("nb"))
+    costs = a_counts.join(b_counts, ["group_name", "t"]).groupBy("group_name").agg(
+        F.sum(F.col("na") * F.col("nb")).alias("cost")
+    )
+    top = costs.orderBy(F.col("cost").desc(), F.col("group_name")).first()
+    if top is None:
+        return spark.createDataFrame([], "group_name string, i long, j long, v double, sample_rate double")
+    group, cost = top["group_name"], float(top["cost"])
+    rate = min(1.0, budget / cost) if cost > 0 else 1.0
+    keep = uniform_from_text(F.concat_ws(":", F.lit(str(seed)), F.col("group_name"), F.col("t").cast("string")), 0.0, 1.0) < F.lit(rate)
+    sa = a.where(F.col("group_name") == group).withColumn("t", F.col("j")).where(keep).drop("t")
+    sb = b.where(F.col("group_name") == group).withColumn("t", F.col("i")).where(keep).drop("t")
+    est = C.matmul_cells(sa, sb, ["group_name"])
+    return est.select("group_name", "i", "j", (F.col("v") / F.lit(rate)).alias("v"), F.lit(rate).alias("sample_rate"))
