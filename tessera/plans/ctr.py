@@ -179,10 +179,34 @@ def click_delay_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
     )
 
 
-def approx_distinct_ads_per_referrer(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ads per referrer (relative standard deviation ``rsd``)."""
+# Below this estimated count, distinct ads are counted exactly.
+EXACT_DISTINCT_BELOW = 1000
+
+
+def approx_distinct_ads_per_referrer(
+    spark: SparkSession, tables_dir: str, rsd: float = 0.01, exact_below: int = EXACT_DISTINCT_BELOW
+) -> DataFrame:
+    """Distinct ads per referrer: HyperLogLog++ estimates, exact for small counts.
+
+    Every task ships one sketch per referrer (relative standard deviation
+    ``rsd``), so a referrer with very many ads costs no shuffle of its ad
+    ids. Sketches are least accurate for small counts, where a collision of
+    two ids is a large relative error; referrers estimated below
+    ``exact_below`` are therefore counted exactly from their (few) distinct
+    ad ids.
+    """
     imps, _ = _logs(spark, tables_dir)
-    return imps.groupBy("referrer").agg(F.approx_count_distinct("ad_id", rsd).cast("bigint").alias("ads"))
+    imps = imps.select("referrer", "ad_id")
+    est = imps.groupBy("referrer").agg(F.approx_count_distinct("ad_id", rsd).cast("bigint").alias("est"))
+    small = est.where(F.col("est") < exact_below).select(F.col("referrer").alias("_ref"))
+    exact = (
+        imps.join(small, imps["referrer"].eqNullSafe(small["_ref"]), "left_semi")
+        .groupBy("referrer")
+        .agg(F.count_distinct("ad_id").alias("exact"))
+        .select(F.col("referrer").alias("_ref"), "exact")
+    )
+    joined = est.join(exact, est["referrer"].eqNullSafe(exact["_ref"]), "left")
+    return joined.select("referrer", F.coalesce("exact", "est").alias("ads"))
 
 
 # Referrers at or above this share of all impressions are heavy hitters.
