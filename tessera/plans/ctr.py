@@ -246,10 +246,11 @@ def events_view_click_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     Views are impressions; a click belongs to the same user's latest view at
     or before it, ordering by ``ts`` then ``event_id``. Rather than one
     window over each user's whole history (one task for a very active
-    user), events are cut into (user, day) buckets: the latest view inside a
+    user), events are cut into (user, hour) buckets: the latest view inside a
     bucket comes from a window over the bucket, and a click without an
     earlier view in its bucket takes the last view of the user's previous
-    buckets, from a small table of one row per bucket.
+    buckets, from a small table of one row per bucket. Buckets are hours of
+    ``ts``, so even one very active user is spread over many tasks.
     """
     events = TableSet(spark, tables_dir).events.where(F.col("event_type").isin("view", "click"))
     ev = events.select(
@@ -258,7 +259,7 @@ def events_view_click_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
         "ts",
         "props",
         F.col("event_type"),
-        F.coalesce(F.to_date("ts"), F.lit("0001-01-01").cast("date")).alias("bucket"),
+        F.coalesce(F.date_trunc("hour", "ts").cast("timestamp_ntz"), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")).alias("bucket"),
     )
     is_view = F.col("event_type") == "view"
     view_id = F.when(is_view, F.col("event_id"))

@@ -159,7 +159,13 @@ def attribution_events(spark: SparkSession, tables_dir: str, max_files_per_trigg
 def _run(spark, tables_dir, purpose, out_dir, checkpoint, max_files_per_trigger, handle) -> str:
     out, ckpt = locations(spark, purpose, out_dir, checkpoint)
     deltas = attribution_events(spark, tables_dir, max_files_per_trigger)
-    run_to_end(deltas.writeStream.foreachBatch(lambda df, batch_id: handle(df, batch_id, out)), ckpt)
+    # Expiring state emits nothing, so a batch without data would only add work.
+    run_to_end(
+        deltas.writeStream.foreachBatch(lambda df, batch_id: handle(df, batch_id, out)),
+        ckpt,
+        spark=spark,
+        expire_without_data=False,
+    )
     return out
 
 

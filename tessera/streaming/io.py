@@ -97,9 +97,23 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
     return df.where(F.col("batch_id") == last).drop("batch_id")
 
 
-def run_to_end(query_builder, checkpoint: str) -> None:
-    """Start a stream with an ``availableNow`` trigger and wait until it has caught up."""
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_to_end(query_builder, checkpoint: str, spark: SparkSession | None = None, expire_without_data: bool = True) -> None:
+    """Start a stream with an ``availableNow`` trigger and wait until it has caught up.
+
+    With ``expire_without_data`` false the query runs no extra batch just to
+    advance the watermark and expire state; expired state is then dropped
+    by the next batch that brings data. The setting is fixed when the query
+    starts, so the session keeps its own value.
+    """
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    previous = spark.conf.get(key) if spark is not None and not expire_without_data else None
+    if previous is not None:
+        spark.conf.set(key, "false")
+    try:
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set(key, previous)
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
