@@ -30,6 +30,11 @@ def label_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.label_impressions(imps, clicks)
 
 
+def write_labelled_impressions(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+    """Write the labelled impressions as a table, replacing any earlier output."""
+    write_table(label_impressions(spark, tables_dir), out_path)
+
+
 def ctr_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click-through rate per (referrer, ad_id) as stored, NULLs being groups of their own."""
     return K.click_rates(label_impressions(spark, tables_dir), ["referrer", "ad_id"]).select(
@@ -108,6 +113,11 @@ def enrich_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.enrich_clicks(clicks, imps)
 
 
+def write_enriched_clicks(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+    """Write the enriched clicks as a table, replacing any earlier output."""
+    write_table(enrich_clicks(spark, tables_dir), out_path)
+
+
 def orphan_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day of the click: distinct clicks, orphans (no impression) and NULL ids."""
     enriched = enrich_clicks(spark, tables_dir)

@@ -158,3 +158,17 @@ def test_packed_job_writes_positions_in_order(spark, sf001, scratch):
             with open(os.path.join(out, folder, p)) as f:
                 positions += [int(line.split("\t")[0]) for line in f if line.strip()]
         assert positions == list(range(len(positions)))
+
+
+def test_table_writers(spark, sf001, scratch):
+    from tessera.plans import ctr
+
+    labels = os.path.join(scratch, "labelled")
+    ctr.write_labelled_impressions(spark, sf001, labels)
+    assert spark.read.parquet(labels).count() == ctr.label_impressions(spark, sf001).count()
+    enriched = os.path.join(scratch, "enriched")
+    ctr.write_enriched_clicks(spark, sf001, enriched)
+    assert spark.read.parquet(enriched).columns == ctr.enrich_clicks(spark, sf001).columns
+    rates = os.path.join(scratch, "rates")
+    ctr.run_ctr_job(spark, sf001, os.path.join(scratch, "ctr-labels"), rates)
+    assert spark.read.parquet(rates).count() == ctr.ctr_job(spark, sf001).count()
