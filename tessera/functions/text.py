@@ -46,6 +46,12 @@ def _full_match(field: Column, pattern: str) -> Column:
     return F.coalesce(strip_space(field).rlike(rf"^(?:{pattern})\z"), F.lit(False))
 
 
+def matches_number(stripped, special: bool = True) -> Column:
+    """Like :func:`is_number` for a field whose white space is already stripped."""
+    pattern = f"{DECIMAL_PATTERN}|{SPECIAL_PATTERN}" if special else DECIMAL_PATTERN
+    return F.coalesce(_col(stripped).rlike(rf"^(?:{pattern})\z"), F.lit(False))
+
+
 def is_decimal(field) -> Column:
     """True when the field is a plain signed decimal number."""
     return _full_match(_col(field), DECIMAL_PATTERN)

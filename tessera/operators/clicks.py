@@ -21,12 +21,23 @@ from tessera.functions.time import MICROS_PER_HOUR
 LATE_AFTER_MICROS = 2 * MICROS_PER_HOUR
 
 
+def copies_once(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, for tables whose rows sharing a key are exact copies.
+
+    Partitioning by the key and removing equal rows is a hash aggregation
+    (``dropDuplicates`` keeps a ``first`` value of string columns and falls
+    back to sorting), and its output stays partitioned by the key, so a
+    later join or grouping on it needs no further shuffle.
+    """
+    return df.repartition(*keys).distinct()
+
+
 def distinct_impressions(impressions: DataFrame) -> DataFrame:
-    return impressions.dropDuplicates(["impression_id"])
+    return copies_once(impressions, ["impression_id"])
 
 
 def distinct_clicks(clicks: DataFrame) -> DataFrame:
-    return clicks.dropDuplicates(["click_id"])
+    return copies_once(clicks, ["click_id"])
 
 
 def is_late(ts="ts", logged_at="logged_at") -> Column:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import is_decimal, is_index, is_number, split_fields, to_double, to_index
+from tessera.functions.text import is_index, matches_number, split_fields, strip_space, to_index
 from tessera.operators.ordinal import rank_within
 
 # Lines per bucket when line positions are ranked (see rank_within).
@@ -26,7 +26,7 @@ LINE_BLOCK = 1 << 20
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(file, line_no)``; copies of a line are equal rows."""
-    return lines.dropDuplicates(["file", "line_no"])
+    return lines.repartition("file", "line_no").distinct()
 
 
 def parse_pair_lines(lines: DataFrame, distinct: bool = True) -> DataFrame:
@@ -34,19 +34,27 @@ def parse_pair_lines(lines: DataFrame, distinct: bool = True) -> DataFrame:
 
     A line is valid when it has at least two fields and both of the first two
     are numbers (decimal, ``NaN`` or ``[+-]Infinity``, white space ignored).
+    The line is split once and each used field stripped once; the staged
+    projections keep Catalyst from repeating that work in every branch.
     """
     src = distinct_lines(lines) if distinct else lines
-    fields = split_fields("line")
-    x_text = F.try_element_at(fields, F.lit(1))
-    y_text = F.try_element_at(fields, F.lit(2))
-    valid = (F.size(fields) >= 2) & is_number(x_text) & is_number(y_text)
-    return src.select(
+    split = src.select("dataset", "file", "line_no", split_fields("line").alias("_f"))
+    fields = split.select(
         "dataset",
         "file",
         "line_no",
-        F.when(valid, to_double(x_text)).alias("x"),
-        F.when(valid, to_double(y_text)).alias("y"),
-        valid.alias("valid"),
+        F.size("_f").alias("_n"),
+        strip_space(F.try_element_at("_f", F.lit(1))).alias("_x"),
+        strip_space(F.try_element_at("_f", F.lit(2))).alias("_y"),
+    )
+    checked = fields.withColumn("valid", (F.col("_n") >= 2) & matches_number("_x") & matches_number("_y"))
+    return checked.select(
+        "dataset",
+        "file",
+        "line_no",
+        F.when(F.col("valid"), F.col("_x").try_cast("double")).alias("x"),
+        F.when(F.col("valid"), F.col("_y").try_cast("double")).alias("y"),
+        "valid",
     )
 
 
@@ -60,7 +68,7 @@ def packed_fields(line_col="line"):
 
 
 def _as_doubles(arr):
-    return F.transform(arr, lambda f: to_double(f))
+    return F.transform(arr, lambda f: f.try_cast("double"))
 
 
 def parse_packed_lines(lines: DataFrame) -> DataFrame:
@@ -79,15 +87,20 @@ def parse_packed_lines(lines: DataFrame) -> DataFrame:
         distinct_on=["line_no"],
     )
     a_text, b_text = packed_fields("line")
-    valid = F.forall(F.concat(a_text, b_text), lambda f: is_number(f))
-    return ranked.select(
+    used = ranked.select(
+        "dataset", "file", "line_no", "pos",
+        F.transform(a_text, lambda f: strip_space(f)).alias("_a"),
+        F.transform(b_text, lambda f: strip_space(f)).alias("_b"),
+    )
+    checked = used.withColumn("valid", F.forall(F.concat("_a", "_b"), lambda f: matches_number(f)))
+    return checked.select(
         "dataset",
         "file",
         "line_no",
         "pos",
-        F.when(valid, _as_doubles(a_text)).alias("a"),
-        F.when(valid, _as_doubles(b_text)).alias("b"),
-        valid.alias("valid"),
+        F.when(F.col("valid"), _as_doubles(F.col("_a"))).alias("a"),
+        F.when(F.col("valid"), _as_doubles(F.col("_b"))).alias("b"),
+        "valid",
     )
 
 
@@ -99,18 +112,28 @@ def parse_matrix_lines(lines: DataFrame, distinct: bool = True) -> DataFrame:
     decimals (no NaN or Infinity).
     """
     src = distinct_lines(lines) if distinct else lines
-    fields = split_fields("line")
-    first = F.try_element_at(fields, F.lit(1))
-    values_text = F.when(F.col("indexed"), F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0)))).otherwise(fields)
-    index_ok = F.when(F.col("indexed"), F.coalesce(is_index(first), F.lit(False))).otherwise(F.lit(True))
-    values_ok = F.forall(values_text, lambda f: is_decimal(f))
-    valid = index_ok & values_ok
-    i = F.when(F.col("indexed"), F.when(index_ok, to_index(first))).otherwise(F.col("line_no"))
-    return src.select(
+    split = src.select("dataset", "file", "line_no", "indexed", split_fields("line").alias("_f"))
+    parts = split.select(
+        "dataset",
+        "file",
+        "line_no",
+        "indexed",
+        F.try_element_at("_f", F.lit(1)).alias("_first"),
+        F.transform(
+            F.when(F.col("indexed"), F.slice("_f", 2, F.greatest(F.size("_f") - 1, F.lit(0)))).otherwise(F.col("_f")),
+            lambda f: strip_space(f),
+        ).alias("_vals"),
+    )
+    index_ok = F.when(F.col("indexed"), F.coalesce(is_index("_first"), F.lit(False))).otherwise(F.lit(True))
+    checked = parts.withColumn("_index_ok", index_ok).withColumn(
+        "valid", F.col("_index_ok") & F.forall("_vals", lambda f: matches_number(f, special=False))
+    )
+    i = F.when(F.col("indexed"), F.when(F.col("_index_ok"), to_index("_first"))).otherwise(F.col("line_no"))
+    return checked.select(
         "dataset",
         "file",
         "line_no",
         i.alias("i"),
-        F.when(valid, F.transform(values_text, lambda f: to_double(f))).alias("row_values"),
-        valid.alias("valid"),
+        F.when(F.col("valid"), _as_doubles(F.col("_vals"))).alias("row_values"),
+        "valid",
     )

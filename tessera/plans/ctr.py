@@ -15,6 +15,7 @@ from tessera.functions.referrer import referrer_host
 from tessera.functions.text import split_fields
 from tessera.functions.time import seconds_between, utc_date
 from tessera.operators import clicks as K
+from tessera.operators.lines import distinct_lines
 from tessera.sources.tables import TableSet
 from tessera.sources.writers import write_table, write_text_lines
 
@@ -76,7 +77,7 @@ def ctr_by_referrer_host(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_label_lines(label_lines: DataFrame) -> DataFrame:
     """``referrer, ad_id, flag, accepted`` per distinct line of ``referrer<TAB>ad_id<TAB>flag``."""
-    lines = label_lines.dropDuplicates(["file", "line_no"])
+    lines = distinct_lines(label_lines)
     fields = split_fields("line")
     return lines.select(
         "file",
