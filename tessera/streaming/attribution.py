@@ -1,35 +1,32 @@
 """Click attribution over the impression and click streams.
 
-Both logs are read as streams, late rows (logged more than two hours after
-their event time) are dropped, and every remaining row is routed to the
-state of its impression id. The per-impression state machine
-(``applyInPandasWithState``) emits each fact exactly once, at the moment it
-becomes known:
-
-* ``+1 impression`` when an impression id is first seen (copies ignored);
-* ``+1 click`` when the impression first gets a click whose time lies from
-  one minute before to one hour after the impression;
-* one attribution row per distinct click that falls in that window.
-
-Because only these deltas leave the state, the totals after all input are
-the same however the input is cut into micro-batches. State is bounded:
-an impression's state expires once the watermark (event time minus the
-two-hour lateness limit) passes one hour after it, and clicks that wait for
-their impression expire one minute after their own time.
+Both logs are read as streams and late rows (logged more than two hours
+after their event time) are dropped. Each log is de-duplicated within its
+watermark, impressions and clicks are joined by impression id where the
+click time lies from one minute before to one hour after the impression
+time, and the joined rows are de-duplicated per impression. That yields,
+exactly once each:
+
+* ``+1 impression`` for every distinct on-time impression;
+* ``+1 click`` for the first attributed click of an impression;
+* one attribution row per distinct on-time click inside the window.
+
+Everything runs in Spark's own stateful operators (no Python per key), and
+state is bounded by the watermarks: the watermark trails the largest event
+time by the two-hour lateness limit, the join keeps an impression until the
+watermark passes one hour after it, and the de-duplication state expires
+after the lateness limit. Rows arrive in ``logged_at`` order and an on-time
+row is logged within two hours of its event time, so no on-time row is ever
+older than the watermark, and the totals after all input are the same
+however the input is cut into micro-batches.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tessera.functions.time import utc_hour
-from tessera.operators._shipping import ship_by_value
+from tessera.functions.time import seconds_between, utc_hour
 from tessera.operators.clicks import is_late
 from tessera.streaming.io import (
     latest_snapshot,
@@ -42,130 +39,72 @@ from tessera.streaming.io import (
     write_batch,
 )
 
-ship_by_value(__name__)
-
-# Attribution window around the impression time, in microseconds.
-CLICK_BEFORE_US = 60 * 1_000_000
-CLICK_AFTER_US = 3600 * 1_000_000
 # Lateness limit, which is also the watermark delay.
 LATENESS = "2 hours"
-
-EVENT_SCHEMA = (
-    "impression_id long, kind string, ts_us long, referrer string, ad_id long, click_id long"
-)
-STATE_SCHEMA = "has_imp boolean, imp_ts_us long, referrer string, ad_id long, counted boolean, clicks string"
-DELTA_SCHEMA = (
-    "kind string, impression_id long, referrer string, ad_id long, imp_ts_us long, "
-    "click_id long, click_ts_us long, d_impressions long, d_clicks long"
-)
+# Attribution window: a click counts from this long before to this long after its impression.
+CLICK_BEFORE = "1 minute"
+CLICK_AFTER = "1 hour"
 
 
-def _in_window(imp_ts: int, click_ts: int) -> bool:
-    return imp_ts - CLICK_BEFORE_US <= click_ts <= imp_ts + CLICK_AFTER_US
-
-
-def _attribute(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    impression_id = int(key[0])
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        has_imp, imp_ts, referrer, ad_id, counted, clicks_text = state.get
-        clicks = json.loads(clicks_text)
-    else:
-        has_imp, imp_ts, referrer, ad_id, counted, clicks = False, None, None, None, False, {}
-    out = []
-
-    def credit(click_id: str) -> None:
-        nonlocal counted
-        click_ts, done = clicks[click_id]
-        if done or not _in_window(imp_ts, click_ts):
-            return
-        clicks[click_id][1] = True
-        out.append(("attr", impression_id, referrer, ad_id, imp_ts, int(click_id), click_ts, 0, 0))
-        if not counted:
-            counted = True
-            out.append(("click", impression_id, referrer, ad_id, imp_ts, None, None, 0, 1))
-
-    for pdf in batches:
-        kinds = pdf["kind"].tolist()
-        ts_us = pdf["ts_us"].tolist()
-        order = [k for k in range(len(kinds)) if kinds[k] == "c"] + [k for k in range(len(kinds)) if kinds[k] == "i"]
-        for k in order:
-            if kinds[k] == "i":
-                if has_imp:
-                    continue
-                has_imp, imp_ts = True, int(ts_us[k])
-                ref, ad = pdf["referrer"].iat[k], pdf["ad_id"].iat[k]
-                referrer = None if pd.isna(ref) else ref
-                ad_id = None if pd.isna(ad) else int(ad)
-                out.append(("imp", impression_id, referrer, ad_id, imp_ts, None, None, 1, 0))
-                for cid in list(clicks):
-                    credit(cid)
-            else:
-                cid = str(int(pdf["click_id"].iat[k]))
-                if cid in clicks:
-                    continue
-                clicks[cid] = [int(ts_us[k]), False]
-                if has_imp:
-                    credit(cid)
-    if has_imp:
-        expires = imp_ts + CLICK_AFTER_US
-    else:
-        expires = max(ts for ts, _ in clicks.values()) + CLICK_BEFORE_US
-    watermark_ms = state.getCurrentWatermarkMs()
-    state.update((has_imp, imp_ts, referrer, ad_id, counted, json.dumps(clicks)))
-    state.setTimeoutTimestamp(max(expires // 1000 + 1, watermark_ms + 1))
-    if out:
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in DELTA_SCHEMA.split(", ")])
-
-
-def attribution_events(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The delta stream: impressions, first counting clicks and attributed clicks."""
+def _on_time_streams(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None):
     imps = stream_table(spark, tables_dir, "impressions", table_schema(spark, tables_dir, "impressions"), max_files_per_trigger)
     clicks = stream_table(spark, tables_dir, "click_log", table_schema(spark, tables_dir, "click_log"), max_files_per_trigger)
-    imp_events = (
+    i = (
         imps.where(~is_late())
         .withWatermark("ts", LATENESS)
-        .select(
-            "impression_id",
-            F.lit("i").alias("kind"),
-            F.unix_micros("ts").alias("ts_us"),
-            "referrer",
-            "ad_id",
-            F.lit(None).cast("long").alias("click_id"),
-            "ts",
-        )
+        .dropDuplicatesWithinWatermark(["impression_id"])
+        .select("impression_id", F.col("ts").alias("impression_ts"), "referrer", "ad_id")
     )
-    click_events = (
+    c = (
         clicks.where(~is_late() & F.col("impression_id").isNotNull())
         .withWatermark("ts", LATENESS)
-        .select(
-            "impression_id",
-            F.lit("c").alias("kind"),
-            F.unix_micros("ts").alias("ts_us"),
-            F.lit(None).cast("string").alias("referrer"),
-            F.lit(None).cast("long").alias("ad_id"),
-            "click_id",
-            "ts",
-        )
+        .dropDuplicatesWithinWatermark(["click_id"])
+        .select("click_id", F.col("impression_id").alias("click_impression_id"), F.col("ts").alias("click_ts"))
     )
-    events = imp_events.unionByName(click_events)
-    return events.groupBy("impression_id").applyInPandasWithState(
-        _attribute, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    return i, c
+
+
+def _attributed(i: DataFrame, c: DataFrame) -> DataFrame:
+    window = F.expr(
+        f"click_impression_id = impression_id "
+        f"AND click_ts >= impression_ts - INTERVAL {CLICK_BEFORE} "
+        f"AND click_ts <= impression_ts + INTERVAL {CLICK_AFTER}"
     )
+    return i.join(c, window)
 
 
-def _run(spark, tables_dir, purpose, out_dir, checkpoint, max_files_per_trigger, handle) -> str:
-    out, ckpt = locations(spark, purpose, out_dir, checkpoint)
-    deltas = attribution_events(spark, tables_dir, max_files_per_trigger)
-    # Expiring state emits nothing, so a batch without data would only add work.
-    run_to_end(
-        deltas.writeStream.foreachBatch(lambda df, batch_id: handle(df, batch_id, out)),
-        ckpt,
-        spark=spark,
-        expire_without_data=False,
+def rate_deltas(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``referrer, ad_id, impression_ts, impressions, clicks`` increments, each fact once."""
+    i, c = _on_time_streams(spark, tables_dir, max_files_per_trigger)
+    first_clicks = (
+        _attributed(i, c)
+        .select("impression_id", "impression_ts", "referrer", "ad_id")
+        .dropDuplicatesWithinWatermark(["impression_id"])
     )
+    imp_rows = i.select("referrer", "ad_id", "impression_ts", F.lit(1).alias("impressions"), F.lit(0).alias("clicks"))
+    click_rows = first_clicks.select(
+        "referrer", "ad_id", "impression_ts", F.lit(0).alias("impressions"), F.lit(1).alias("clicks")
+    )
+    return imp_rows.unionByName(click_rows)
+
+
+def attributed_pairs(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every distinct on-time click joined to its impression inside the attribution window."""
+    i, c = _on_time_streams(spark, tables_dir, max_files_per_trigger)
+    return _attributed(i, c).select(
+        "click_id",
+        "impression_id",
+        "referrer",
+        "ad_id",
+        "impression_ts",
+        "click_ts",
+        seconds_between("click_ts", "impression_ts").alias("delay_s"),
+    )
+
+
+def _run(spark, stream: DataFrame, purpose, out_dir, checkpoint, handle) -> str:
+    out, ckpt = locations(spark, purpose, out_dir, checkpoint)
+    run_to_end(stream.writeStream.foreachBatch(lambda df, batch_id: handle(df, batch_id, out)), ckpt)
     return out
 
 
@@ -186,12 +125,9 @@ def _with_rate(df: DataFrame, keys) -> DataFrame:
 
 def _rate_handler(keys_of):
     def handle(df: DataFrame, batch_id: int, out: str) -> None:
-        spark = df.sparkSession
-        counts = df.where(F.col("kind") != "attr").select(
-            *keys_of(), F.col("d_impressions").alias("impressions"), F.col("d_clicks").alias("clicks")
-        )
+        counts = df.select(*keys_of(), "impressions", "clicks")
         keys = counts.columns[:-2]
-        merge_snapshot(spark, f"{out}/rates", batch_id, _rates(counts, keys), lambda rows: _rates(rows, keys))
+        merge_snapshot(df.sparkSession, f"{out}/rates", batch_id, _rates(counts, keys), lambda rows: _rates(rows, keys))
 
     return handle
 
@@ -206,7 +142,7 @@ def ctr_stream(
     """Click-through rate per (referrer, ad_id) from the streamed logs, late rows dropped,
     clicks counted only within one minute before to one hour after their impression."""
     out = _run(
-        spark, tables_dir, "ctr-stream", out_dir, checkpoint, max_files_per_trigger,
+        spark, rate_deltas(spark, tables_dir, max_files_per_trigger), "ctr-stream", out_dir, checkpoint,
         _rate_handler(lambda: [F.col("referrer"), F.col("ad_id")]),
     )
     snap = latest_snapshot(spark, f"{out}/rates")
@@ -224,8 +160,8 @@ def hourly_ctr_windows(
 ) -> DataFrame:
     """Click-through rate per UTC hour of serving time and referrer, from the streamed logs."""
     out = _run(
-        spark, tables_dir, "hourly-ctr", out_dir, checkpoint, max_files_per_trigger,
-        _rate_handler(lambda: [utc_hour(F.timestamp_micros("imp_ts_us")).alias("window_start"), F.col("referrer")]),
+        spark, rate_deltas(spark, tables_dir, max_files_per_trigger), "hourly-ctr", out_dir, checkpoint,
+        _rate_handler(lambda: [utc_hour("impression_ts").alias("window_start"), F.col("referrer")]),
     )
     snap = latest_snapshot(spark, f"{out}/rates")
     if snap is None:
@@ -234,16 +170,7 @@ def hourly_ctr_windows(
 
 
 def _attributed_handler(df: DataFrame, batch_id: int, out: str) -> None:
-    rows = df.where(F.col("kind") == "attr").select(
-        "click_id",
-        "impression_id",
-        "referrer",
-        "ad_id",
-        F.timestamp_micros("imp_ts_us").alias("impression_ts"),
-        F.timestamp_micros("click_ts_us").alias("click_ts"),
-        ((F.col("click_ts_us") - F.col("imp_ts_us")).cast("double") / F.lit(1e6)).alias("delay_s"),
-    )
-    write_batch(rows, f"{out}/attributed", batch_id)
+    write_batch(df, f"{out}/attributed", batch_id)
 
 
 def attributed_clicks_stream(
@@ -254,7 +181,10 @@ def attributed_clicks_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Every on-time click joined to its impression when it falls within the attribution window."""
-    out = _run(spark, tables_dir, "attributed-clicks", out_dir, checkpoint, max_files_per_trigger, _attributed_handler)
+    out = _run(
+        spark, attributed_pairs(spark, tables_dir, max_files_per_trigger), "attributed-clicks", out_dir, checkpoint,
+        _attributed_handler,
+    )
     rows = read_batches(spark, f"{out}/attributed")
     if rows is None:
         return spark.createDataFrame(

@@ -57,6 +57,7 @@ def arrivals(spark, sf001, tmp_path_factory):
     [
         (attribution.ctr_stream, ["referrer", "ad_id"]),
         (attribution.attributed_clicks_stream, ["click_id"]),
+        (attribution.hourly_ctr_windows, ["window_start", "referrer"]),
         (incremental.dot_product_stream, ["dataset"]),
         (incremental.impression_dedup_stream, ["impression_id"]),
         (incremental.sparse_product_stream, ["group_name", "i", "j"]),
@@ -67,6 +68,7 @@ def test_stream_restart_and_batches_give_one_shot_result(spark, sf001, arrivals,
     table = {
         "ctr_stream": ["impressions", "click_log"],
         "attributed_clicks_stream": ["impressions", "click_log"],
+        "hourly_ctr_windows": ["impressions", "click_log"],
         "dot_product_stream": ["pair_lines"],
         "impression_dedup_stream": ["impressions"],
         "sparse_product_stream": ["matrix_cells"],
