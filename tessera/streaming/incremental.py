@@ -100,7 +100,16 @@ def _sum_cells(rows: DataFrame, keys) -> DataFrame:
 def _product_handler(info: DataFrame, out: str):
     fits = C.group_shapes(info, "a", "b").where("fits").select("group_name")
 
-    def handle(df: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds four outputs; keep it for their duration (it can be
+        # recomputed from the source files if an executor is lost).
+        df = batch.persist()
+        try:
+            _merge_cells(df, batch_id)
+        finally:
+            df.unpersist()
+
+    def _merge_cells(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         classified = C.classify_cells(df, info)
         write_batch(classified.where(F.col("reason") != C.OK).select("matrix", "i", "j", "v", "reason"), f"{out}/quarantine", batch_id)
