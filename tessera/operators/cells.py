@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.skew import hot_keys, salted_join
+
 # Reasons a stored cell is kept or rejected, tested in this order.
 UNKNOWN_MATRIX = "unknown_matrix"
 NULL_VALUE = "null_value"
@@ -69,6 +71,9 @@ def compact_on(valid: DataFrame, keys: Sequence[str], join_index: str) -> DataFr
     ``(keys, join_index)`` already puts every copy of a cell in one task,
     so repeats are added there and the join reuses the same partitioning:
     one shuffle per operand instead of one to compact and one to join.
+    Use it only where no join index is hot: all cells of one index share a
+    task. The jobs compact by ``(matrix, i, j)`` and split hot indices in
+    the join instead.
     """
     return (
         valid.repartition(*keys, join_index)
@@ -83,31 +88,50 @@ def transpose(cells: DataFrame) -> DataFrame:
     return cells.select(*[swapped.get(c, F.col(c)) for c in cells.columns])
 
 
-def matmul_cells(a: DataFrame, b: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def matmul_cells(
+    a: DataFrame, b: DataFrame, keys: Sequence[str] = (), split_hot: bool = True, hot: DataFrame | None = None
+) -> DataFrame:
     """Sparse product ``C = A * B`` of cell tables, matched on ``keys``.
 
     Both inputs have ``keys..., i, j, v``. One output row per ``(keys, i, j)``
     reached by some inner index ``t`` with ``A[i,t]`` and ``B[t,j]`` stored;
-    rows whose sum is 0 are kept.
+    rows whose sum is 0 are kept. With ``split_hot`` an inner index holding
+    a large share of A's cells is spread over several tasks
+    (:func:`tessera.operators.skew.salted_join`); ``hot`` may name those
+    indices (``keys, _t, _salts``, see :func:`inner_hot_keys`).
     """
     keys = list(keys)
     left = a.select(*keys, F.col("i").alias("_i"), F.col("j").alias("_t"), F.col("v").alias("_av"))
     right = b.select(*keys, F.col("i").alias("_t"), F.col("j").alias("_j"), F.col("v").alias("_bv"))
+    joined = salted_join(left, right, keys + ["_t"], "_i", hot=hot) if split_hot else left.join(right, keys + ["_t"])
     return (
-        left.join(right, keys + ["_t"])
+        joined
         .groupBy(*keys, "_i", "_j")
         .agg(F.sum(F.col("_av") * F.col("_bv")).alias("v"))
         .select(*keys, F.col("_i").alias("i"), F.col("_j").alias("j"), "v")
     )
 
 
+def inner_hot_keys(a_raw: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Hot inner indices of A counted on its stored cells before repeats are added.
+
+    Counting the raw cells is a scan with partial counts, far cheaper than
+    counting the compacted cells, and copies only inflate counts slightly.
+    """
+    keys = list(keys)
+    return hot_keys(a_raw.select(*keys, F.col("j").alias("_t")), keys + ["_t"])
+
+
 def gram_cells(a: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``A^T A`` as cells ``keys, p, q, v`` over pairs of columns sharing a row."""
+    """``A^T A`` as cells ``keys, p, q, v`` over pairs of columns sharing a row.
+
+    A row with very many cells is spread over several tasks by column.
+    """
     keys = list(keys)
     left = a.select(*keys, "i", F.col("j").alias("p"), F.col("v").alias("_pv"))
     right = a.select(*keys, "i", F.col("j").alias("q"), F.col("v").alias("_qv"))
     return (
-        left.join(right, keys + ["i"])
+        salted_join(left, right, keys + ["i"], "p")
         .groupBy(*keys, "p", "q")
         .agg(F.sum(F.col("_pv") * F.col("_qv")).alias("v"))
     )

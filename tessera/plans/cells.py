@@ -66,10 +66,12 @@ def sparse_matmul_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``g/a * g/b`` for every group whose inner sizes agree."""
     cells, info = _inputs(spark, tables_dir)
     valid = C.valid_cells(cells, info)
+    comp = C.compact_cells(valid)
     fits = C.group_shapes(info, "a", "b").where("fits").select("group_name")
-    a = C.compact_on(C.group_operand(valid, "a").join(fits, "group_name", "left_semi"), ["group_name"], "j")
-    b = C.compact_on(C.group_operand(valid, "b").join(fits, "group_name", "left_semi"), ["group_name"], "i")
-    return C.matmul_cells(a, b, ["group_name"])
+    a = C.group_operand(comp, "a").join(fits, "group_name", "left_semi")
+    b = C.group_operand(comp, "b").join(fits, "group_name", "left_semi")
+    hot = C.inner_hot_keys(C.group_operand(valid, "a"), ["group_name"])
+    return C.matmul_cells(a, b, ["group_name"], hot=hot)
 
 
 def mismatched_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,16 +130,16 @@ def chain_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gram_matrix_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``A^T A`` of every declared matrix whose name ends in ``/a``."""
-    cells, info = _inputs(spark, tables_dir)
-    valid = C.valid_cells(cells, info).where(F.col("matrix").endswith("/a"))
-    return C.gram_cells(C.compact_on(valid, ["matrix"], "i"), ["matrix"])
+    comp = _compacted(spark, tables_dir).where(F.col("matrix").endswith("/a"))
+    return C.gram_cells(comp.select("matrix", "i", "j", "v"), ["matrix"])
 
 
 def matrix_square(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-step link weights ``S * S`` of every square matrix named ``sq/...``."""
     cells, info = _inputs(spark, tables_dir)
     valid = C.valid_cells(cells, info).where(F.col("matrix").startswith("sq/"))
-    return C.matmul_cells(C.compact_on(valid, ["matrix"], "j"), C.compact_on(valid, ["matrix"], "i"), ["matrix"])
+    comp = C.compact_cells(valid).select("matrix", "i", "j", "v")
+    return C.matmul_cells(comp, comp, ["matrix"], hot=C.inner_hot_keys(valid, ["matrix"]))
 
 
 def dense_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -173,3 +173,23 @@ def test_sampled_estimate_is_exact_at_full_rate_and_unbiased_below(spark, sf001)
     total_est = est.agg(F.sum("v")).first()[0]
     total = exact.agg(F.sum("v")).first()[0]
     assert abs(total_est - total) < 0.5 * abs(total) + 1e-9
+
+
+def test_hot_inner_index_is_split_and_exact(spark):
+    from tessera.operators.skew import hot_keys, salted_join
+
+    # Column 0 of A and row 0 of B hold most cells, as a skewed inner index would.
+    rng = np.random.default_rng(12)
+    a = rng.integers(1, 5, (40, 6)) * (rng.random((40, 6)) < 0.3)
+    a[:, 0] = rng.integers(1, 5, 40)
+    b = rng.integers(1, 5, (6, 7)) * (rng.random((6, 7)) < 0.5)
+    b[0, :] = rng.integers(1, 5, 7)
+    ca, cb = _cells(spark, a).where("v != 0"), _cells(spark, b).where("v != 0")
+    left = ca.select(F.col("j").alias("t"), "i", "v")
+    hot = hot_keys(left, ["t"], rows_per_salt=20)
+    assert [r["t"] for r in hot.collect()] == [0]
+    joined = salted_join(left, cb.select(F.col("i").alias("t"), F.col("j").alias("k")), ["t"], "i", rows_per_salt=20)
+    plain = left.join(cb.select(F.col("i").alias("t"), F.col("j").alias("k")), ["t"])
+    assert joined.exceptAll(plain).count() == 0 and plain.exceptAll(joined).count() == 0
+    got = _dense(C.matmul_cells(ca, cb), (40, 7))
+    assert np.array_equal(got, a @ b)
