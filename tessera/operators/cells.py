@@ -122,7 +122,7 @@ def inner_hot_keys(a_raw: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return hot_keys(a_raw.select(*keys, F.col("j").alias("_t")), keys + ["_t"])
 
 
-def gram_cells(a: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def gram_cells(a: DataFrame, keys: Sequence[str] = (), hot: DataFrame | None = None) -> DataFrame:
     """``A^T A`` as cells ``keys, p, q, v`` over pairs of columns sharing a row.
 
     A row with very many cells is spread over several tasks by column.
@@ -131,7 +131,7 @@ def gram_cells(a: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     left = a.select(*keys, "i", F.col("j").alias("p"), F.col("v").alias("_pv"))
     right = a.select(*keys, "i", F.col("j").alias("q"), F.col("v").alias("_qv"))
     return (
-        salted_join(left, right, keys + ["i"], "p")
+        salted_join(left, right, keys + ["i"], "p", hot=hot)
         .groupBy(*keys, "p", "q")
         .agg(F.sum(F.col("_pv") * F.col("_qv")).alias("v"))
     )

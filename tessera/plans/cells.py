@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.hashing import uniform_from_text
 from tessera.operators import cells as C
 from tessera.operators.ordinal import rank_within
+from tessera.operators.skew import hot_keys
 from tessera.sources.tables import TableSet
 from tessera.sources.writers import write_table, write_text_lines
 
@@ -130,8 +131,11 @@ def chain_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gram_matrix_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``A^T A`` of every declared matrix whose name ends in ``/a``."""
-    comp = _compacted(spark, tables_dir).where(F.col("matrix").endswith("/a"))
-    return C.gram_cells(comp.select("matrix", "i", "j", "v"), ["matrix"])
+    cells, info = _inputs(spark, tables_dir)
+    valid = C.valid_cells(cells, info).where(F.col("matrix").endswith("/a"))
+    comp = C.compact_cells(valid).select("matrix", "i", "j", "v")
+    hot = hot_keys(valid.select("matrix", "i"), ["matrix", "i"])
+    return C.gram_cells(comp, ["matrix"], hot=hot)
 
 
 def matrix_square(spark: SparkSession, tables_dir: str) -> DataFrame:
