@@ -32,12 +32,14 @@ def copies_once(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(*keys).distinct()
 
 
-def distinct_impressions(impressions: DataFrame) -> DataFrame:
-    return copies_once(impressions, ["impression_id"])
+def distinct_impressions(impressions: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Distinct impressions, keeping only ``columns`` (so the scan reads only those)."""
+    return copies_once(impressions.select(*columns) if columns else impressions, ["impression_id"])
 
 
-def distinct_clicks(clicks: DataFrame) -> DataFrame:
-    return copies_once(clicks, ["click_id"])
+def distinct_clicks(clicks: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Distinct clicks, keeping only ``columns`` (so the scan reads only those)."""
+    return copies_once(clicks.select(*columns) if columns else clicks, ["click_id"])
 
 
 def is_late(ts="ts", logged_at="logged_at") -> Column:
@@ -50,7 +52,7 @@ def is_late(ts="ts", logged_at="logged_at") -> Column:
 def clicks_per_impression(clicks: DataFrame) -> DataFrame:
     """``impression_id, clicks``: distinct clicks naming each impression id."""
     return (
-        distinct_clicks(clicks)
+        distinct_clicks(clicks, ["click_id", "impression_id"])
         .where(F.col("impression_id").isNotNull())
         .groupBy("impression_id")
         .agg(F.count(F.lit(1)).alias("clicks"))
@@ -60,7 +62,7 @@ def clicks_per_impression(clicks: DataFrame) -> DataFrame:
 def label_impressions(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     """One row per distinct impression with its click count and a 0/1 ``clicked`` flag."""
     counts = clicks_per_impression(clicks)
-    imps = distinct_impressions(impressions).select("impression_id", "ts", "referrer", "ad_id")
+    imps = distinct_impressions(impressions, ["impression_id", "ts", "referrer", "ad_id"])
     n = F.coalesce(F.col("clicks"), F.lit(0)).cast("bigint")
     return imps.join(counts, "impression_id", "left").select(
         "impression_id", "ts", "referrer", "ad_id", n.alias("clicks"), (n > 0).cast("int").alias("clicked")
@@ -82,10 +84,12 @@ def click_rates(labelled: DataFrame, keys: Sequence[str | Column], flag: str = "
 
 def enrich_clicks(clicks: DataFrame, impressions: DataFrame) -> DataFrame:
     """Every distinct click with its impression's referrer, ad and serving time, if any."""
-    imps = distinct_impressions(impressions).select(
+    imps = distinct_impressions(impressions, ["impression_id", "referrer", "ad_id", "ts"]).select(
         "impression_id", "referrer", "ad_id", F.col("ts").alias("impression_ts"), F.lit(True).alias("_found")
     )
-    c = distinct_clicks(clicks).select("click_id", "impression_id", F.col("ts").alias("click_ts"))
+    c = distinct_clicks(clicks, ["click_id", "impression_id", "ts"]).select(
+        "click_id", "impression_id", F.col("ts").alias("click_ts")
+    )
     return c.join(imps, "impression_id", "left").select(
         "click_id",
         "impression_id",

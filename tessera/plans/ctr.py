@@ -230,7 +230,7 @@ def heavy_hitter_referrers(spark: SparkSession, tables_dir: str, share: float =
     Counts are exact (a grouped count with partial aggregation); the total
     is a one-row aggregate joined back on a constant key.
     """
-    imps = K.distinct_impressions(_logs(spark, tables_dir)[0]).select("impression_id", "referrer")
+    imps = K.distinct_impressions(_logs(spark, tables_dir)[0], ["impression_id", "referrer"])
     per_ref = imps.groupBy("referrer").agg(F.count(F.lit(1)).alias("impressions"))
     total = imps.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(0))
     joined = per_ref.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")

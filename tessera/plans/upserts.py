@@ -37,7 +37,7 @@ def _arrived(df: DataFrame, since, until) -> DataFrame:
 
 def daily_rates(impressions: DataFrame, clicks: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """``day, referrer, ad_id, impressions, clicks, rate`` for the given UTC days (all if None)."""
-    imps = K.distinct_impressions(impressions).withColumn("day", utc_date("ts"))
+    imps = K.distinct_impressions(impressions, ["impression_id", "ts", "referrer", "ad_id"]).withColumn("day", utc_date("ts"))
     if days is not None:
         imps = imps.join(days, "day", "left_semi")
     labelled = K.label_impressions(imps, clicks).withColumn("day", utc_date("ts"))
