@@ -88,22 +88,21 @@ def transpose(cells: DataFrame) -> DataFrame:
     return cells.select(*[swapped.get(c, F.col(c)) for c in cells.columns])
 
 
-def matmul_cells(
-    a: DataFrame, b: DataFrame, keys: Sequence[str] = (), split_hot: bool = True, hot: DataFrame | None = None
-) -> DataFrame:
+def matmul_cells(a: DataFrame, b: DataFrame, keys: Sequence[str] = (), hot: DataFrame | None = None) -> DataFrame:
     """Sparse product ``C = A * B`` of cell tables, matched on ``keys``.
 
     Both inputs have ``keys..., i, j, v``. One output row per ``(keys, i, j)``
     reached by some inner index ``t`` with ``A[i,t]`` and ``B[t,j]`` stored;
-    rows whose sum is 0 are kept. With ``split_hot`` an inner index holding
-    a large share of A's cells is spread over several tasks
-    (:func:`tessera.operators.skew.salted_join`); ``hot`` may name those
-    indices (``keys, _t, _salts``, see :func:`inner_hot_keys`).
+    rows whose sum is 0 are kept. ``hot`` (``keys, _t, _salts`` from
+    :func:`inner_hot_keys`) names inner indices with more cells than one task
+    should join; they are spread over salted tasks
+    (:func:`tessera.operators.skew.salted_join`). Other skew is left to
+    adaptive execution, which splits oversized join partitions at run time.
     """
     keys = list(keys)
     left = a.select(*keys, F.col("i").alias("_i"), F.col("j").alias("_t"), F.col("v").alias("_av"))
     right = b.select(*keys, F.col("i").alias("_t"), F.col("j").alias("_j"), F.col("v").alias("_bv"))
-    joined = salted_join(left, right, keys + ["_t"], "_i", hot=hot) if split_hot else left.join(right, keys + ["_t"])
+    joined = salted_join(left, right, keys + ["_t"], "_i", hot=hot) if hot is not None else left.join(right, keys + ["_t"])
     return (
         joined
         .groupBy(*keys, "_i", "_j")
@@ -125,13 +124,14 @@ def inner_hot_keys(a_raw: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def gram_cells(a: DataFrame, keys: Sequence[str] = (), hot: DataFrame | None = None) -> DataFrame:
     """``A^T A`` as cells ``keys, p, q, v`` over pairs of columns sharing a row.
 
-    A row with very many cells is spread over several tasks by column.
+    ``hot`` (``keys, i, _salts``) names rows with very many cells, which are
+    spread over several tasks by column.
     """
     keys = list(keys)
     left = a.select(*keys, "i", F.col("j").alias("p"), F.col("v").alias("_pv"))
     right = a.select(*keys, "i", F.col("j").alias("q"), F.col("v").alias("_qv"))
     return (
-        salted_join(left, right, keys + ["i"], "p", hot=hot)
+        (salted_join(left, right, keys + ["i"], "p", hot=hot) if hot is not None else left.join(right, keys + ["i"]))
         .groupBy(*keys, "p", "q")
         .agg(F.sum(F.col("_pv") * F.col("_qv")).alias("v"))
     )

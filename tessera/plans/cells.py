@@ -100,33 +100,37 @@ def _vector_groups(info: DataFrame) -> DataFrame:
     return b.join(x, "group_name").where(F.col("n") == F.col("n_x")).select("group_name")
 
 
-def _matrix_vector(b: DataFrame, x: DataFrame) -> DataFrame:
+def _matrix_vector(b: DataFrame, x: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """``group_name, i, v``: ``B x`` over column 0 of the vector."""
-    prod = C.matmul_cells(b, x.where(F.col("j") == 0), ["group_name"])
+    prod = C.matmul_cells(b, x.where(F.col("j") == 0), ["group_name"], hot=hot)
     return prod.select("group_name", "i", "v")
 
 
 def matrix_vector_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``g/b * g/x`` for every group whose vector length matches ``b``."""
     cells, info = _inputs(spark, tables_dir)
-    comp = C.compacted(cells, info)
+    valid = C.valid_cells(cells, info)
+    comp = C.compact_cells(valid)
     groups = _vector_groups(info)
     b = C.group_operand(comp, "b").join(groups, "group_name", "left_semi")
     x = C.group_operand(comp, "x").join(groups, "group_name", "left_semi")
-    return _matrix_vector(b, x)
+    return _matrix_vector(b, x, C.inner_hot_keys(C.group_operand(valid, "b"), ["group_name"]))
 
 
 def chain_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``g/a * (g/b * g/x)``: the vector is multiplied first, so no matrix-matrix product is formed."""
     cells, info = _inputs(spark, tables_dir)
-    comp = C.compacted(cells, info)
+    valid = C.valid_cells(cells, info)
+    comp = C.compact_cells(valid)
     ab = C.group_shapes(info, "a", "b").where("fits").select("group_name")
     groups = _vector_groups(info).join(ab, "group_name")
     b = C.group_operand(comp, "b").join(groups, "group_name", "left_semi")
     x = C.group_operand(comp, "x").join(groups, "group_name", "left_semi")
-    y = _matrix_vector(b, x).select("group_name", F.col("i"), F.lit(0).cast("bigint").alias("j"), "v")
+    y = _matrix_vector(b, x, C.inner_hot_keys(C.group_operand(valid, "b"), ["group_name"]))
+    y = y.select("group_name", F.col("i"), F.lit(0).cast("bigint").alias("j"), "v")
     a = C.group_operand(comp, "a").join(groups, "group_name", "left_semi")
-    return C.matmul_cells(a, y, ["group_name"]).select("group_name", "i", "v")
+    hot_a = C.inner_hot_keys(C.group_operand(valid, "a"), ["group_name"])
+    return C.matmul_cells(a, y, ["group_name"], hot=hot_a).select("group_name", "i", "v")
 
 
 def gram_matrix_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
