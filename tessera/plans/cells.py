@@ -249,7 +249,8 @@ def sampled_product_estimate(
     """Unbiased estimate of ``g/a * g/b`` for the group whose exact product is costliest.
 
     The cost of a group is the number of joined pairs, ``sum over t of
-    nnz(A[:, t]) * nnz(B[t, :])``, computed from per-index counts. Inner
+    nnz(A[:, t]) * nnz(B[t, :])``, computed from per-index counts of the
+    stored cells. Inner
     indices ``t`` are kept with probability ``p = min(1, budget / cost)``
     (a hash of seed, group and ``t``, so the sample is the same on every
     run and layout), and each kept product is weighted by ``1 / p``. With
@@ -257,12 +258,17 @@ def sampled_product_estimate(
     j, v, sample_rate``.
     """
     cells, info = _inputs(spark, tables_dir)
-    comp = C.compacted(cells, info)
+    valid = C.valid_cells(cells, info)
+    comp = C.compact_cells(valid)
     fits = C.group_shapes(info, "a", "b").where("fits").select("group_name")
     a = C.group_operand(comp, "a").join(fits, "group_name", "left_semi")
     b = C.group_operand(comp, "b").join(fits, "group_name", "left_semi")
-    a_counts = a.groupBy("group_name", F.col("j").alias("t")).agg(F.count(F.lit(1)).alias("na"))
-    b_counts = b.groupBy("group_name", F.col("i").alias("t")).agg(F.count(F.lit(1)).alias("nb"))
+    # Costs are counted on the stored cells (copies only inflate them slightly),
+    # which needs partial counts only, not the compaction shuffle.
+    raw_a = C.group_operand(valid, "a").join(fits, "group_name", "left_semi")
+    raw_b = C.group_operand(valid, "b").join(fits, "group_name", "left_semi")
+    a_counts = raw_a.groupBy("group_name", F.col("j").alias("t")).agg(F.count(F.lit(1)).alias("na"))
+    b_counts = raw_b.groupBy("group_name", F.col("i").alias("t")).agg(F.count(F.lit(1)).alias("nb"))
     costs = a_counts.join(b_counts, ["group_name", "t"]).groupBy("group_name").agg(
         F.sum(F.col("na") * F.col("nb")).alias("cost")
     )

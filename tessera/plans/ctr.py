@@ -16,6 +16,7 @@ from tessera.functions.text import split_fields
 from tessera.functions.time import seconds_between, utc_date
 from tessera.operators import clicks as K
 from tessera.operators.lines import distinct_lines
+from tessera.sources.scratch import new_location
 from tessera.sources.tables import TableSet
 from tessera.sources.writers import write_table, write_text_lines
 
@@ -208,7 +209,11 @@ def approx_distinct_ads_per_referrer(
     """
     imps, _ = _logs(spark, tables_dir)
     imps = imps.select("referrer", "ad_id")
-    est = imps.groupBy("referrer").agg(F.approx_count_distinct("ad_id", rsd).cast("bigint").alias("est"))
+    sketched = imps.groupBy("referrer").agg(F.approx_count_distinct("ad_id", rsd).cast("bigint").alias("est"))
+    # One row per referrer, used twice: written once rather than sketched twice.
+    where = new_location(spark, "distinct-ads")
+    sketched.write.parquet(where)
+    est = spark.read.parquet(where)
     small = est.where(F.col("est") < exact_below).select(F.col("referrer").alias("_ref"))
     exact = (
         imps.join(small, imps["referrer"].eqNullSafe(small["_ref"]), "left_semi")
