@@ -4,7 +4,7 @@
   holding each impression id once, whatever its lateness or copies.
 * :func:`dot_product_stream` -- per-dataset dot products of vector-pair lines.
 * :func:`sparse_product_stream` -- the products ``g/a * g/b`` of the cell
-  groups, updated with ``dA * B + A' * dB`` as cells arrive.
+  groups, kept as per-batch increments ``dA * B + A' * dB`` as cells arrive.
 
 De-duplication uses Spark's streaming ``dropDuplicates``: its state keeps
 the keys seen so far in the checkpoint (no event time bounds these keys, so
@@ -115,12 +115,8 @@ def _product_handler(info: DataFrame, out: str):
         write_batch(classified.where(F.col("reason") != C.OK).select("matrix", "i", "j", "v", "reason"), f"{out}/quarantine", batch_id)
         valid = classified.where(F.col("reason") == C.OK).select("matrix", "i", "j", "v")
         new_cells = _sum_cells(valid, ["matrix", "i", "j"])
-        store_before = read_batches(spark, f"{out}/cells", before=batch_id)
-        if store_before is not None:
-            last = store_before.agg(F.max("batch_id").alias("b")).first()["b"]
-            old = store_before.where(F.col("batch_id") == last).drop("batch_id") if last is not None else None
-        else:
-            old = None
+        earlier = read_batches(spark, f"{out}/cells", before=batch_id)
+        old = None if earlier is None else _sum_cells(earlier, ["matrix", "i", "j"])
         d_a = C.group_operand(new_cells, "a").join(fits, "group_name", "left_semi")
         d_b = C.group_operand(new_cells, "b").join(fits, "group_name", "left_semi")
         a_after = d_a if old is None else _sum_cells(
@@ -128,12 +124,12 @@ def _product_handler(info: DataFrame, out: str):
         )
         delta = C.matmul_cells(a_after, d_b, ["group_name"])
         if old is not None:
-            b_before = C.group_operand(old, "b").join(fits, "group_name", "left_semi")
+            # Only inner indices touched by the new A cells matter for dA * B_before.
+            touched = d_a.select("group_name", F.col("j").alias("i")).distinct()
+            b_before = C.group_operand(old, "b").join(fits, "group_name", "left_semi").join(touched, ["group_name", "i"], "left_semi")
             delta = delta.unionByName(C.matmul_cells(d_a, b_before, ["group_name"]))
-        merge_snapshot(spark, f"{out}/cells", batch_id, new_cells, lambda rows: _sum_cells(rows, ["matrix", "i", "j"]))
-        merge_snapshot(
-            spark, f"{out}/product", batch_id, delta, lambda rows: _sum_cells(rows, ["group_name", "i", "j"])
-        )
+        write_batch(new_cells, f"{out}/cells", batch_id)
+        write_batch(_sum_cells(delta, ["group_name", "i", "j"]), f"{out}/product", batch_id)
 
     return handle
 
@@ -147,15 +143,17 @@ def sparse_product_stream(
 ) -> DataFrame:
     """Products of ``g/a`` and ``g/b`` per cell group, kept current as cells arrive.
 
-    Each batch quarantines invalid cells, adds its valid cells to a cell
-    store, and adds ``dA * B_before + A_after * dB`` to the product, which
-    equals the product of the accumulated operands.
+    Each batch quarantines invalid cells and writes, under its batch id,
+    only its own changes: its valid cells (repeats added) and the product
+    increment ``dA * B_before + A_after * dB``. The operands and the product
+    are the sums of these increments, so a batch costs work in proportion to
+    what it touches, and a replayed batch rewrites the same increments.
     """
     out, ckpt = locations(spark, "sparse-product-stream", out_dir, checkpoint)
     info = TableSet(spark, tables_dir).matrix_info
     cells = stream_table(spark, tables_dir, "matrix_cells", table_schema(spark, tables_dir, "matrix_cells"), max_files_per_trigger)
     run_to_end(cells.writeStream.foreachBatch(_product_handler(info, out)), ckpt)
-    snap = latest_snapshot(spark, f"{out}/product")
-    if snap is None:
+    increments = read_batches(spark, f"{out}/product")
+    if increments is None:
         return spark.createDataFrame([], "group_name string, i long, j long, v double")
-    return snap.select("group_name", "i", "j", "v")
+    return _sum_cells(increments, ["group_name", "i", "j"]).select("group_name", "i", "j", "v")
