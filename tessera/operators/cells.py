@@ -64,24 +64,6 @@ def compacted(cells: DataFrame, info: DataFrame) -> DataFrame:
     return compact_cells(valid_cells(cells, info))
 
 
-def compact_on(valid: DataFrame, keys: Sequence[str], join_index: str) -> DataFrame:
-    """Add repeated cells inside a partitioning by ``keys`` and ``join_index``.
-
-    A product joins on the inner index; hash-partitioning the raw cells by
-    ``(keys, join_index)`` already puts every copy of a cell in one task,
-    so repeats are added there and the join reuses the same partitioning:
-    one shuffle per operand instead of one to compact and one to join.
-    Use it only where no join index is hot: all cells of one index share a
-    task. The jobs compact by ``(matrix, i, j)`` and split hot indices in
-    the join instead.
-    """
-    return (
-        valid.repartition(*keys, join_index)
-        .groupBy(*keys, "i", "j")
-        .agg(F.sum("v").alias("v"))
-    )
-
-
 def transpose(cells: DataFrame) -> DataFrame:
     """Swap row and column indices."""
     swapped = {"i": F.col("j").alias("i"), "j": F.col("i").alias("j")}
