@@ -1,0 +1,80 @@
+"""Connected components of a link table, as a distributed computation."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+EDGE_SCHEMA = "node long, root long"
+
+
+def _forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace each batch of links by stars that connect the same nodes.
+
+    A batch is one Arrow batch, so memory does not grow with the table.
+    """
+    for batch in batches:
+        parent: dict[int, int] = {}
+
+        def find(x: int) -> int:
+            root = x
+            while parent.setdefault(root, root) != root:
+                root = parent[root]
+            while parent[x] != root:
+                parent[x], x = root, parent[x]
+            return root
+
+        for a, b in zip(batch["node"].tolist(), batch["root"].tolist(), strict=True):
+            a, b = find(a), find(b)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+        pairs = [(x, find(x)) for x in parent]
+        yield pd.DataFrame([p for p in pairs if p[0] != p[1]], columns=["node", "root"], dtype="int64")
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """One row ``(node, root)`` per linked node but the roots themselves.
+
+    ``root`` is the smallest id that the node reaches. Links may repeat, run
+    either way or join a node to itself; links with a null end are ignored.
+    An empty table gives an empty result.
+
+    Rounds alternate two steps until nothing changes: every node hands its
+    larger neighbours to its smallest neighbour, then its smaller ones. Both
+    are a grouped minimum and a join, so no node's neighbours are gathered in
+    one task. Each round is written to the session's checkpoint folder, so a
+    lost executor costs at most one round.
+    """
+    edges = (
+        links.select(F.col(a).cast("long").alias("node"), F.col(b).cast("long").alias("root"))
+        .where("node <> root")
+        .mapInPandas(_forest, EDGE_SCHEMA)
+        .distinct()
+        .checkpoint()
+    )
+    before = None
+    while True:
+        both = edges.union(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        low = both.groupBy("node").agg(F.least(F.min("root"), F.first("node")).alias("low"))
+        edges = (
+            both.join(low, "node")
+            .where("root > node and root <> low")
+            .select(F.col("root").alias("node"), F.col("low").alias("root"))
+            .distinct()
+        )
+        low = edges.groupBy("node").agg(F.min("root").alias("low"))
+        edges = (
+            edges.join(low, "node")
+            .select(F.explode(F.array(F.struct("node", F.col("low").alias("root")), F.struct(F.col("root").alias("node"), F.col("low").alias("root")))).alias("e"))
+            .select("e.*")
+            .where("node <> root")
+            .distinct()
+            .checkpoint()
+        )
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
+        if now == before:
+            return edges
+        before = now
