@@ -9,13 +9,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import simhash
+from tessera.llm import chat, line_templates, mixing, packing, repeats, simhash, vector_duplicates
+from tessera.llm.words import word_count
 from tessera.sources.tables import read_table
 
 
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often to take each document so that sources reach shares of 1, 2 and 3 parts in turn."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
+    return mixing.mix_sources(docs, weights=(1, 2, 3), most=3).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
+    )
+
+
+def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the lines whose template many documents share."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_templates.drop_recurring_lines(docs)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document's tokens in sequences of 2048, with a checksum of the ids."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    pieces = packing.token_pieces(docs, packing.default_tokenizer(), capacity=2048, end_id=0)
+    return packing.pack_sequences(
+        pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32")), capacity=2048
+    )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations ``(conv_id, turn, role, text)`` and show, from the output alone, that nothing was lost."""
+    formatted = chat.format_conversations(turns.withColumn("parts", chat.text_parts(F.col("text"))))
+    read = formatted.select(
+        "conv_id", chat.read_turns(F.col("formatted")).alias("turns"), chat.read_trained_text(F.col("segments")).alias("loss"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars",
+    )
+
+
 def document_fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: shingles of 3 words, fingerprints 2 bits apart at most."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return simhash.near_duplicate_groups(docs, shingle_words=3, distance=2).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id")
     )
+
+
+def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings of one label with a cosine of at least 0.98."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    return vector_duplicates.near_duplicate_vectors(vectors, min_cosine=0.98).select(
+        "vec_id", "n_links", F.col("component").alias("component_id"), "kept"
+    )
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words or more that occur elsewhere."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeated_passages(docs, window=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
