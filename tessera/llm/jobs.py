@@ -6,10 +6,11 @@ texts, spans or token ids are right, it carries their lengths and digests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat, line_templates, mixing, packing, repeats, simhash, vector_duplicates
+from tessera.llm import chat, line_templates, mixing, neighbors, packing, repeats, simhash, url_templates, vector_duplicates
+from tessera.llm.toxicity import fit_toxicity, toxicity
 from tessera.llm.words import word_count
 from tessera.sources.tables import read_table
 
@@ -73,3 +74,44 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return repeats.remove_repeated_passages(docs, window=35).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def _held_out(doc_id: Column) -> Column:
+    """True for the fifth of the documents whose labels are kept for judging scores."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def learning_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labels that models may learn from."""
+    return read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~_held_out(F.col("doc_id")))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is toxic, learned from four fifths of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, learning_labels(spark, tables_dir))
+    return docs.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), toxicity(F.col("text"), model).alias("t")).select(
+        "doc_id", "held_out", "t.score", (F.col("t.score") >= 0.5).cast("int").alias("predicted"), "t.passages"
+    )
+
+
+#: Hosts and path beginnings whose pages are known to be wanted or not.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A verdict on every page's URL, by the longest rule that fits or by its path template."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_templates.judge_urls(pages, URL_RULES).drop("url")
+
+
+def embedding_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 nearest embeddings to every hundredth one, by Euclidean distance."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return neighbors.nearest(neighbors.build_index(vectors, keep=11), vectors.where("vec_id % 100 = 0"), k=10)

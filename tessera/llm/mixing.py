@@ -93,7 +93,7 @@ def _balanced_rates(counts: DataFrame, targets: DataFrame, most: float) -> DataF
             F.sum(words).alias("words"), F.sum(words * length * (1 - rate / most)).alias("slope")
         )
         over = F.col("words") > F.col("target")
-        newton = F.col("m") + (F.col("target") - F.col("words")) / F.col("slope")
+        newton = F.col("m") + F.try_divide(F.col("target") - F.col("words"), F.col("slope"))
         state = (
             state.join(sums, "key")
             .withColumn("low", F.when(over, F.col("low")).otherwise(F.col("m")))

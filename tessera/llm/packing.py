@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -26,7 +27,7 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, St
 from tessera.sources.scratch import new_location
 
 #: Rounds of pricing, and how sharply a length loses value as it is used up.
-ROUNDS = 40
+ROUNDS = 12
 SHARPNESS = 2.0
 CACHED_CHUNKS = 500_000
 OUTPUT_BYTES = 8 << 20
@@ -129,27 +130,40 @@ def _filling(length: int, first: np.ndarray, capacity: int) -> Counter[int]:
 
 
 def _best_fit(left: dict[int, int], capacity: int) -> Counter[tuple[int, ...]]:
-    """Best fit from long to short, for all equal pieces and equally filled sequences at once."""
-    rooms: dict[int, Counter[tuple[int, ...]]] = defaultdict(Counter)
+    """Best fit from long to short, for equal pieces and equally filled sequences together."""
+    out: Counter[tuple[int, ...]] = Counter()
+    rooms: dict[int, Counter[tuple[int, ...]]] = {}
+    open_: list[int] = []
+
+    def put(filling: tuple[int, ...], room: int, n: int) -> None:
+        if not room:
+            out[filling] += n
+        elif n:
+            if room not in rooms:
+                rooms[room] = Counter()
+                insort(open_, room)
+            rooms[room][filling] += n
+
     for length in sorted(left, reverse=True):
         n = left[length]
-        for room in sorted(r for r in rooms if r >= length):
-            for filling in list(rooms[room]):
-                each = min(room // length, n)
-                if not each:
-                    break
-                k = min(rooms[room][filling], n // each)
-                rooms[room][filling] -= k
-                rooms[room - each * length][filling + (length,) * each] += k
-                n -= k * each
-        each = capacity // length
-        if n >= each:
-            rooms[capacity - each * length][(length,) * each] += n // each
-        if n % each:
-            rooms[capacity - n % each * length][(length,) * (n % each)] += 1
-    out: Counter[tuple[int, ...]] = Counter()
+        while n:
+            at = bisect_left(open_, length)
+            if at == len(open_):
+                each = capacity // length
+                put((length,) * each, capacity - each * length, n // each)
+                if n % each:
+                    put((length,) * (n % each), capacity - n % each * length, 1)
+                break
+            room = open_[at]
+            filling, there = rooms[room].popitem()
+            if not rooms[room]:
+                del rooms[room], open_[at]
+            placed = min(n, there)
+            put(filling, room, there - placed)
+            put((*filling, length), room - length, placed)
+            n -= placed
     for fillings in rooms.values():
-        out.update({f: k for f, k in fillings.items() if k})
+        out.update(fillings)
     return out
 
 

@@ -97,8 +97,12 @@ def _written(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _frame(parts: list[pd.DataFrame]) -> pd.DataFrame:
-    return pd.concat(parts, ignore_index=True)
+def _frame(keys: list[tuple[int, int]], parts: list[tuple[np.ndarray, ...]], names: list[str]) -> pd.DataFrame:
+    """One frame of the arrays of many texts, each text's key beside all its rows."""
+    sizes = [len(p[0]) for p in parts]
+    key, key2 = np.array(keys, np.int64).reshape(-1, 2).T
+    columns = {n: np.concatenate([p[i] for p in parts]) if parts else np.zeros(0, np.int64) for i, n in enumerate(names)}
+    return pd.DataFrame({"key": np.repeat(key, sizes), "key2": np.repeat(key2.astype(np.int32), sizes), **columns})
 
 
 def repeated_windows(docs: DataFrame, window: int, gram: int, text_col: str = "text") -> DataFrame:
@@ -112,30 +116,39 @@ def repeated_windows(docs: DataFrame, window: int, gram: int, text_col: str = "t
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _WordHashes()
         for batch in batches:
-            for key, key2, text in zip(batch["key"], batch["key2"], batch["text"], strict=True):
-                anchor, first, n = anchor_runs(known.of(_words(text)), window, gram)
-                if len(n):
-                    yield pd.DataFrame({"key": key, "key2": key2, "anchor": anchor.view(np.int64), "first": first, "n": n})
+            runs = [anchor_runs(known.of(_words(text)), window, gram) for text in batch["text"]]
+            frame = _frame(list(zip(batch["key"], batch["key2"], strict=True)), runs, ["anchor", "first", "n"])
+            yield frame.assign(anchor=frame["anchor"].to_numpy(np.uint64).view(np.int64))
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, last = _WordHashes(), None
         for batch in batches:
-            for key, key2, text, runs in zip(batch["key"], batch["key2"], batch["text"], batch["runs"], strict=True):
+            keys, parts = [], []
+            for key, key2, text, first, n in zip(*(batch[c] for c in ("key", "key2", "text", "first", "n")), strict=True):
                 if (key, key2) == last:  # rows come sorted by key: a copy of the text before
                     continue
                 last = key, key2
-                at = np.unique(np.concatenate([np.arange(r["first"], r["first"] + r["n"]) for r in runs]))
                 hashes = rolling_hashes(known.of(_words(text)), window)
-                yield pd.DataFrame({"key": key, "key2": key2, "at": at, "hash": hashes[at].view(np.int64)})
+                edges = np.zeros(len(hashes) + 1, np.int64)
+                np.add.at(edges, first, 1)
+                np.add.at(edges, first + n, -1)
+                at = np.flatnonzero(np.cumsum(edges[:-1]))
+                keys.append(last)
+                parts.append((at, hashes[at].view(np.int64)))
+            yield _frame(keys, parts, ["at", "hash"])
 
     texts = docs.where(F.col(text_col).isNotNull()).select(*_key(F.col(text_col)), F.col(text_col).alias("text"))
     runs = _written(spark, texts.mapInPandas(anchors, "key long, key2 int, anchor long, first int, n int"), "anchors")
-    again = runs.groupBy("anchor").count().where("count > 1").select("anchor")
-    suspect = runs.join(again, "anchor").groupBy("key", "key2").agg(F.collect_set(F.struct("first", "n")).alias("runs"))
+    # Written tables on both sides let Spark split a join where one anchor or window is very common.
+    again = _written(spark, runs.groupBy("anchor").count().where("count > 1").select("anchor"), "common-anchors")
+    suspect = (
+        runs.join(again, "anchor").groupBy("key", "key2").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
+        .select("key", "key2", F.col("runs.first").alias("first"), F.col("runs.n").alias("n"))
+    )
     counted = _written(
         spark, texts.join(suspect, ["key", "key2"]).mapInPandas(windows, "key long, key2 int, at int, hash long"), "windows"
     )
-    repeated = counted.groupBy("hash").count().where("count > 1").select("hash")
+    repeated = _written(spark, counted.groupBy("hash").count().where("count > 1").select("hash"), "common-windows")
     return counted.join(repeated, "hash").groupBy("key", "key2").agg(F.collect_set("at").alias("starts"))
 
 
