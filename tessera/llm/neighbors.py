@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.vectors import component_type, matrix, usable
+from tessera.llm.vectors import matrix, usable
 from tessera.sources.scratch import new_location
 
 SHARD = 4096
@@ -179,7 +179,8 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "ve
     blocks = max(1, math.ceil(asked.count() / SHARD))
     asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
     every = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    to_search = asked.join(index.select("length", "shard"), "length")
+    shards = index.select(F.col("length").alias("l"), F.col("shard").alias("s"))
+    to_search = asked.join(shards, F.col("length") == F.col("l")).select("query_id", "vector", "length", F.col("s").alias("shard"), "block")
 
     def search(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -199,6 +200,7 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "ve
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
     place = ["length", "shard", "block"]
-    found = every.groupBy(place).cogroup(to_search.groupBy(place)).applyInPandas(search, "query_id long, vec_id long, score double")
+    every, to_search = every.toDF("length", "shard", "index", "block"), to_search.toDF("query_id", "vector", *place)
+    found = every.groupBy(*place).cogroup(to_search.groupBy(*place)).applyInPandas(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.distinct().withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -1,7 +1,8 @@
 """Toxicity of documents from their worst passages.
 
-Words get log-odds between toxic and clean example texts, under a Dirichlet
-prior in proportion to how common a word is. A linear scan over a document
+Words and their beginnings get log-odds between toxic and clean example texts,
+under a Dirichlet prior in proportion to how common they are; beginnings catch
+inflected and compound forms that are rare each. A linear scan over a document
 finds every maximal segment in which such words crowd together. How high
 segments score in clean text by chance follows an extreme-value law, whose two
 parameters are fitted on the clean examples; what a segment scores beyond that
@@ -23,19 +24,40 @@ from pyspark.sql import functions as F
 
 #: Labelled documents to learn from, at most; the model's only sample.
 MAX_EXAMPLES = 200_000
-#: Words of the lexicon, at most, and how sure their log-odds must be in standard errors.
+#: Words and beginnings of the lexicon, at most, and how sure their log-odds must be in standard errors.
 MAX_TERMS = 20_000
-LEAST_Z = 4.0
-#: Words that the prior counts for.
+LEAST_Z = 3.0
+#: The prior: so much for every entry, and so many more dealt out by how common entries are.
+LEAST_PRIOR = 0.5
 PRIOR_WORDS = 1000.0
 MOST_EVIDENCE = 100.0
+#: Lengths of the word beginnings that are judged like words.
+BEGINNINGS = range(3, 9)
+CACHED_WORDS = 500_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+class _Gains(dict):
+    """The gain of every word seen, from the entry that tells most of a lexicon; whole words end in ``$``."""
+
+    def __init__(self, lexicon: dict[str, float]):
+        self.lexicon = lexicon
+
+    def __missing__(self, word: str) -> float:
+        entries = [word + "$", *(word[:k] for k in BEGINNINGS if k < len(word))]
+        self[word] = out = max(self.lexicon.get(e, 0.0) for e in entries)
+        return out
+
+    def hits(self, words: list[str]) -> list[tuple[int, float]]:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return [(i, g) for i, g in enumerate(map(self.__getitem__, words)) if g]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    gains: dict[str, float]
+    lexicon: dict[str, float]
     gap: float
     decay: float  # of the chance of a segment by its score
     rate: float  # of segments per word of clean text
@@ -79,16 +101,17 @@ def segments(hits: list[tuple[int, float]], gap: float) -> list[tuple[int, int,
     return [(first, last, high - low) for first, last, low, high, _ in kept]
 
 
-def _segments_of(text: str | None, gains: dict[str, float], gap: float) -> tuple[int, list[tuple[int, int, float]]]:
+def _segments_of(text: str | None, gains: _Gains, gap: float) -> tuple[int, list[tuple[int, int, float]]]:
     words = _WORD.findall((text or "").lower())
-    return len(words), segments([(i, gains[w]) for i, w in enumerate(words) if w in gains], gap)
+    return len(words), segments(gains.hits(words), gap)
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """In how many texts of either kind a word occurs; repeats within one text tell little."""
     for batch in batches:
         counts = [Counter(), Counter()]
         for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-            counts[toxic].update(_WORD.findall((text or "").lower()))
+            counts[toxic].update(set(_WORD.findall((text or "").lower())))
         both = list(counts[0].keys() | counts[1].keys())
         yield pd.DataFrame({"word": both, "clean": [counts[0][w] for w in both], "toxic": [counts[1][w] for w in both]})
 
@@ -136,24 +159,39 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     )
     totals = counts.agg(F.coalesce(F.sum("clean"), F.lit(0)).alias("clean"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     n = [max(1, totals["clean"]), max(1, totals["toxic"])]
-    prior = PRIOR_WORDS * (F.col("clean") + F.col("toxic")) / sum(n)
+    prior = LEAST_PRIOR + PRIOR_WORDS * (F.col("clean") + F.col("toxic")) / sum(n)
 
     def log_odds(count: Column, total: int) -> Column:
         return F.log((count + prior) / (total + PRIOR_WORDS - count - prior))
 
+    lengths = F.sequence(F.lit(BEGINNINGS[0]), F.lit(BEGINNINGS[-1]))
+    beginnings = F.filter(F.transform(lengths, lambda k: F.substring("word", F.lit(1), k)), lambda b: b != F.col("word"))
+    entries = (
+        counts.select(F.explode(F.array_append(beginnings, F.concat("word", F.lit("$")))).alias("entry"), "clean", "toxic")
+        .groupBy("entry").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    )
     odds = log_odds(F.col("toxic"), n[1]) - log_odds(F.col("clean"), n[0])
     error = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     terms = (
-        counts.select("word", "clean", odds.alias("gain"), (odds / error).alias("z"))
-        .where(F.col("z") >= LEAST_Z).orderBy(F.desc("z"), "word").limit(MAX_TERMS).toPandas()
+        entries.select("entry", odds.alias("gain"), (odds / error).alias("z"))
+        .where(F.col("z") >= LEAST_Z).orderBy(F.desc("z"), "entry").limit(MAX_TERMS).toPandas()
     )
-    gains = dict(zip(terms["word"], terms["gain"].astype(float), strict=True))
-    chances = (terms["clean"].to_numpy(np.float64) + 0.5) / n[0]
+    lexicon = dict(zip(terms["entry"], terms["gain"].astype(float).round(1), strict=True))
+
+    @F.pandas_udf("double")
+    def gain(words: pd.Series) -> pd.Series:
+        return words.map(_Gains(lexicon).__getitem__)
+
+    # How often clean text gains so much from a word by chance: at most one row per tenth.
+    by_chance = counts.groupBy(gain("word").alias("gain")).agg(F.sum("clean").alias("n")).where("gain > 0").toPandas()
+    levels = by_chance["gain"].to_numpy(np.float64)
+    chances = (by_chance["n"].to_numpy(np.float64) + 0.5) / n[0]
     # Clean text must lose on average, or chance segments would grow without end.
-    gap = max(0.05, 2 * float(chances @ terms["gain"].to_numpy(np.float64)))
-    decay = _decay(terms["gain"].to_numpy(np.float64), chances, gap) if gains else 1.0
+    gap = max(0.05, 2 * float(chances @ levels))
+    decay = _decay(levels, chances, gap) if len(levels) else 1.0
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gains = _Gains(lexicon)
         for batch in batches:
             found = [_segments_of(t, gains, gap) for t in batch["text"]]
             yield pd.DataFrame({
@@ -166,7 +204,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         F.sum((F.size("scores") > 0).cast("int")).alias("hit"), F.sum(F.col("n") * F.exp(-decay * best)).alias("expected")
     ).first()
     rate = max(clean["hit"] or 0, 0.5) / max(clean["expected"] or 0.0, 1.0)
-    model = ToxicityModel(gains, gap, decay, rate, (0.0, 0.0, 0.0))
+    model = ToxicityModel(lexicon, gap, decay, rate, (0.0, 0.0, 0.0))
 
     @F.pandas_udf("double")
     def evidence(n: pd.Series, scores: pd.Series) -> pd.Series:
@@ -176,7 +214,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     if bins["toxic"].nunique() < 2:
         return model
     curve = _fit_curve(*(bins[c].to_numpy(np.float64) for c in ("evidence", "toxic", "count")))
-    return ToxicityModel(gains, gap, decay, rate, curve)
+    return ToxicityModel(lexicon, gap, decay, rate, curve)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
@@ -187,10 +225,11 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     """
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        gains = _Gains(model.lexicon)
         for texts in batches:
             evidence, passages = [], []
             for text in texts:
-                n, found = _segments_of(text, model.gains, model.gap)
+                n, found = _segments_of(text, gains, model.gap)
                 evidence.append(model.evidence(n, [s for _, _, s in found]))
                 passages.append([{"first": a, "last": b, "score": s} for a, b, s in found if model.evidence(n, [s]) > 0])
             yield pd.DataFrame({"score": model.probability(np.array(evidence)), "passages": passages})

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A segment is variable if it has so many siblings and less than its share of the pages.
+#: A segment is variable if it has so many siblings and no more than its share of the pages.
 MANY_SIBLINGS = 20
 #: Branches differ if their blocked shares are this many standard errors apart.
 DIFFERENT = 1.96
@@ -63,7 +63,7 @@ def _templates(shapes: DataFrame) -> DataFrame:
     rest_known = F.col("all_known") - F.col("known")
     rest = (F.col("all_blocked") - F.col("blocked") + 1) / (rest_known + 2)
     error = F.sqrt(own * (1 - own) / (F.col("known") + 2) + rest * (1 - rest) / (rest_known + 2))
-    rare = (F.col("siblings") > MANY_SIBLINGS) & (F.col("pages") * F.col("siblings") < F.col("all_pages"))
+    rare = (F.col("siblings") > MANY_SIBLINGS) & (F.col("pages") * F.col("siblings") <= F.col("all_pages"))
     alike = (F.col("siblings") > 1) & (F.abs(own - rest) <= DIFFERENT * error)
     general = children.join(parents, ["host", "above", "at"]).select(
         "host", "above", "at", "segment", F.when(rare | alike, "*").otherwise(F.col("segment")).alias("general")

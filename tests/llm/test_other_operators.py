@@ -15,9 +15,10 @@ from tessera.llm.vector_duplicates import collisions_needed, near_duplicate_vect
 
 
 def plain_segments(scores):
-    """Take the best segment, then look left and right of it."""
-    best = max(((sum(scores[a:b]), -a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)), default=(0, 0, 0))
-    total, a, b = best[0], -best[1], best[2]
+    """Take the best segment, the shortest of equally good ones, then look left and right of it."""
+    spans = ((sum(scores[a:b]), a - b, a) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1))
+    total, length, a = max(spans, default=(0, 0, 0))
+    b = a - length
     if total <= 0:
         return []
     right = [(x + b, y + b, s) for x, y, s in plain_segments(scores[b:])]
@@ -86,7 +87,7 @@ def test_templates_follow_their_labelled_pages(spark):
     urls = [f"http://s.net/{kind}/{i}/view" for kind in ("good", "spam", "new") for i in range(40)]
     urls += [f"http://s.net/tags/{w}" for w in ("".join(p) for p in zip("abcdefghijklmnopqrstuvwxyz", "bcdefghijklmnopqrstuvwxyza", strict=True))]
     urls += [f"http://other.net/spam/{i}/view" for i in range(3)]
-    rules = [("block", "s.net", "/spam/1"), ("block", "s.net", "/spam/2"), ("allow", "s.net", "/good/1"), ("allow", "s.net", "/tags/a")]
+    rules = [("block", "s.net", "/spam/1"), ("block", "s.net", "/spam/2"), ("allow", "s.net", "/good/1"), ("allow", "s.net", "/good/2"), ("allow", "s.net", "/good/3"), ("allow", "s.net", "/tags/a")]
     out = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
     verdicts = lambda start: {r.verdict for r in out if r.url.startswith(start)}
     assert verdicts("http://s.net/spam") == {"block"} and verdicts("http://s.net/good") == {"allow"} == verdicts("http://s.net/tags")
