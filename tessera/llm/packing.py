@@ -11,15 +11,17 @@ pieces of each length and looks up their places.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
@@ -29,36 +31,22 @@ from tessera.sources.scratch import new_location
 #: Rounds of pricing, and how sharply a length loses value as it is used up.
 ROUNDS = 12
 SHARPNESS = 2.0
-CACHED_CHUNKS = 500_000
 OUTPUT_BYTES = 8 << 20
 
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Byte-level BPE never joins characters across these chunks, so each can be encoded alone.
-_CHUNK = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+#: How byte-level BPE splits a text before merging bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class ChunkEncoder(dict):
-    """Token ids of texts as little-endian 32-bit integers; chunks seen before are looked up."""
-
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        self[chunk] = out = np.array(ids, "<u4").tobytes()
-        return out
-
-    def encode(self, text: str | None) -> bytes:
-        if len(self) > CACHED_CHUNKS:
-            self.clear()
-        return b"".join(map(self.__getitem__, _CHUNK.findall(text or "")))
+@cache
+def encoding(rank_file: str) -> tiktoken.Encoding:
+    """A byte-level BPE from a file of ``base64(token) rank`` lines; special tokens are ordinary text."""
+    with open(rank_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(os.path.basename(rank_file), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, rank_file: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Tokenize documents with a byte-level BPE and cut those longer than ``capacity``.
 
@@ -75,7 +63,7 @@ def token_pieces(
     ])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = ChunkEncoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encoder, end = encoding(rank_file), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple[int, int, int, int, bytes]] = []
             held = 0
@@ -89,7 +77,8 @@ def token_pieces(
                 )
 
             for i, text in enumerate(batch.column(1)):
-                tokens = encoder.encode(text.as_py()) + end
+                ids = encoder.encode_ordinary(text.as_py() or "")
+                tokens = np.array(ids, "<u4").tobytes() + end
                 n = len(tokens) // 4
                 edges = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 for k, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
@@ -255,4 +244,4 @@ def pack_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 def default_tokenizer() -> str:
     """The byte-level BPE of 50,257 ids in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.line_templates import drop_recurring_lines
 from tessera.llm.mixing import mix_sources, repeat_documents
-from tessera.llm.packing import ChunkEncoder, default_tokenizer, pack_sequences, plan_fillings, token_pieces
+from tessera.llm.packing import default_tokenizer, encoding, pack_sequences, plan_fillings, token_pieces
 from tessera.llm.repeats import remove_repeated_passages, rolling_hashes
 from tessera.llm.words import word_count, words
 
@@ -144,17 +144,17 @@ def test_rolling_hash_is_the_polynomial():
         assert rolling_hashes(values, length).tolist() == plain
 
 
-def test_chunks_encode_like_the_whole_text(sf01, spark):
+def test_ids_equal_those_of_the_tokenizers_library(sf01, spark):
     from tokenizers import Tokenizer
 
-    tokenizer, encoder = Tokenizer.from_file(default_tokenizer()), ChunkEncoder(default_tokenizer())
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     rng = random.Random(2)
     signs = ["a", "'s", " ", "\n", "\t", " ", "　", "\x1c", "\x85", "1", "é", ".", "'", "<|endoftext|>", "\U0001f600", "́"]
-    texts = [t or "" for t in ODD_TEXTS] + ["".join(rng.choices(signs, k=30)) for _ in range(500)]
+    texts = [t or "" for t in ODD_TEXTS] + [" " * 100_000, "\n" * 100_000 + "a", "ab" * 50_000] + ["".join(rng.choices(signs, k=30)) for _ in range(500)]
     texts += [r.text or "" for r in spark.read.parquet(f"{sf01}/documents.parquet").select("text").limit(200).collect()]
     for text in texts:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoding(default_tokenizer()).encode_ordinary(text) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_fillings_hold_every_piece_and_few_are_needed():
@@ -172,12 +172,12 @@ def test_packed_tokens_read_back_as_the_texts(spark):
     texts = {i: t for i, t in enumerate(ODD_TEXTS)} | {i: "word and another " * (i % 97) for i in range(100, 400)}
     docs = spark.createDataFrame([*texts.items(), (0, None), (None, "no id")], "doc_id long, text string").repartition(3)
     out = pack_sequences(token_pieces(docs, default_tokenizer(), capacity=64), capacity=64).toPandas()
-    encoder, pieces = ChunkEncoder(default_tokenizer()), defaultdict(list)
+    pieces = defaultdict(list)
     for r in out.sort_values(["doc_id", "piece"]).itertuples():
         pieces[r.doc_id].append(r)
     for i, text in texts.items():
         if i:
-            assert b"".join(r.tokens for r in pieces[i]) == encoder.encode(text) + bytes(4)
+            assert b"".join(r.tokens for r in pieces[i]) == np.array([*encoding(default_tokenizer()).encode_ordinary(text or ""), 0], "<u4").tobytes()
             assert [r.start for r in pieces[i]] == np.cumsum([0] + [r.length for r in pieces[i]])[:-1].tolist()
             assert all(r.length == 64 for r in pieces[i][1:])
     assert len(pieces[0]) == 2 and out["doc_id"].isna().sum() == 1
@@ -190,5 +190,5 @@ def test_packed_tokens_read_back_as_the_texts(spark):
 
 def test_checksum_of_tokens(spark):
     docs = spark.createDataFrame([(1, "hello there")], "doc_id long, text string")
-    row = token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).select("tokens", F.crc32("tokens")).first()
+    row = token_pieces(docs, default_tokenizer()).select("tokens", F.crc32("tokens")).first()
     assert row[1] == zlib.crc32(row[0])
