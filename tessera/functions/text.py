@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # An optionally signed decimal with optional fraction and exponent.
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # The special values a Java double parser prints and reads back.
-SPECIAL_PATTERN = r"NaN|[+-]?Infinity"
+SPECIAL_PATTERN = r"NaN|-?Infinity"
 # A row index: a non-negative integer written with digits only.
 INDEX_PATTERN = r"[0-9]+"
 

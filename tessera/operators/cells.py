@@ -3,9 +3,8 @@
 Cells are checked against the declared shapes in ``matrix_info``; repeated
 cells add up. Products are the two-step join-and-sum: join the left operand's
 column index to the right operand's row index, then sum the products per
-output cell. Spark aggregates partially before the final shuffle, and with
-adaptive execution it splits skewed join partitions (inner indices are
-skewed: a few hot ``t`` values carry many cells).
+output cell. Spark aggregates partially before the final shuffle. Inner
+indices are skewed, and those that join too many pairs for one task are split.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.skew import hot_keys, salted_join
+from tessera.operators.skew import balanced_join, heavy_keys
 
 # Reasons a stored cell is kept or rejected, tested in this order.
 UNKNOWN_MATRIX = "unknown_matrix"
@@ -70,50 +69,52 @@ def transpose(cells: DataFrame) -> DataFrame:
     return cells.select(*[swapped.get(c, F.col(c)) for c in cells.columns])
 
 
-def matmul_cells(a: DataFrame, b: DataFrame, keys: Sequence[str] = (), hot: DataFrame | None = None) -> DataFrame:
+def matmul_cells(a: DataFrame, b: DataFrame, keys: Sequence[str] = (), counted: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Sparse product ``C = A * B`` of cell tables, matched on ``keys``.
 
     Both inputs have ``keys..., i, j, v``. One output row per ``(keys, i, j)``
     reached by some inner index ``t`` with ``A[i,t]`` and ``B[t,j]`` stored;
-    rows whose sum is 0 are kept. ``hot`` (``keys, _t, _salts`` from
-    :func:`inner_hot_keys`) names inner indices with more cells than one task
-    should join; they are spread over salted tasks
-    (:func:`tessera.operators.skew.salted_join`). Other skew is left to
-    adaptive execution, which splits oversized join partitions at run time.
+    rows whose sum is 0 are kept. Inner indices that join more pairs than one
+    task should form are spread over a grid of tasks
+    (:mod:`tessera.operators.skew`). Their cells are counted on ``counted``,
+    the same operands in a form that is cheaper to read, if given.
     """
     keys = list(keys)
+    raw_a, raw_b = counted or (a, b)
+    heavy = heavy_keys(raw_a.select(*keys, F.col("j").alias("_t")), raw_b.select(*keys, F.col("i").alias("_t")), keys + ["_t"])
     left = a.select(*keys, F.col("i").alias("_i"), F.col("j").alias("_t"), F.col("v").alias("_av"))
     right = b.select(*keys, F.col("i").alias("_t"), F.col("j").alias("_j"), F.col("v").alias("_bv"))
-    joined = salted_join(left, right, keys + ["_t"], "_i", hot=hot) if hot is not None else left.join(right, keys + ["_t"])
     return (
-        joined
+        balanced_join(left, right, keys + ["_t"], "_i", "_j", heavy)
         .groupBy(*keys, "_i", "_j")
         .agg(F.sum(F.col("_av") * F.col("_bv")).alias("v"))
         .select(*keys, F.col("_i").alias("i"), F.col("_j").alias("j"), "v")
     )
 
 
-def inner_hot_keys(a_raw: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Hot inner indices of A counted on its stored cells before repeats are added.
+def matvec_cells(a: DataFrame, x: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``keys, i, v``: ``A x`` for cells of A and a vector ``keys, i, v``.
 
-    Counting the raw cells is a scan with partial counts, far cheaper than
-    counting the compacted cells, and copies only inflate counts slightly.
+    Every inner index has one entry in the vector, so a join never multiplies
+    rows, and the products are added up partially in each task.
     """
     keys = list(keys)
-    return hot_keys(a_raw.select(*keys, F.col("j").alias("_t")), keys + ["_t"])
+    entries = x.select(*keys, F.col("i").alias("j"), F.col("v").alias("_x"))
+    return a.join(entries, keys + ["j"]).groupBy(*keys, "i").agg(F.sum(F.col("v") * F.col("_x")).alias("v"))
 
 
-def gram_cells(a: DataFrame, keys: Sequence[str] = (), hot: DataFrame | None = None) -> DataFrame:
+def gram_cells(a: DataFrame, keys: Sequence[str] = (), counted: DataFrame | None = None) -> DataFrame:
     """``A^T A`` as cells ``keys, p, q, v`` over pairs of columns sharing a row.
 
-    ``hot`` (``keys, i, _salts``) names rows with very many cells, which are
-    spread over several tasks by column.
+    A row with n cells makes n * n pairs; rows with too many for one task are
+    spread over several. ``counted`` is as for :func:`matmul_cells`.
     """
     keys = list(keys)
+    rows = (a if counted is None else counted).select(*keys, "i")
     left = a.select(*keys, "i", F.col("j").alias("p"), F.col("v").alias("_pv"))
     right = a.select(*keys, "i", F.col("j").alias("q"), F.col("v").alias("_qv"))
     return (
-        (salted_join(left, right, keys + ["i"], "p", hot=hot) if hot is not None else left.join(right, keys + ["i"]))
+        balanced_join(left, right, keys + ["i"], "p", "q", heavy_keys(rows, rows, keys + ["i"]))
         .groupBy(*keys, "p", "q")
         .agg(F.sum(F.col("_pv") * F.col("_qv")).alias("v"))
     )
@@ -145,13 +146,26 @@ def to_cells(rows: DataFrame, keys: Sequence[str] = (), values: str = "row_value
 
 
 def dense_array(entries: Column, length: Column) -> Column:
-    """An array of ``length`` doubles from a map ``index -> value``, zeros elsewhere."""
-    return F.when(length <= 0, F.array().cast("array<double>")).otherwise(
-        F.transform(
-            F.sequence(F.lit(0).cast("bigint"), (length - 1).cast("bigint")),
-            lambda t: F.coalesce(F.element_at(entries, t), F.lit(0.0)),
-        )
-    )
+    """An array of ``length`` doubles from a sorted array of ``(position, value)`` structs, zeros elsewhere.
+
+    Every entry is preceded by the zeros since the one before it, so the work
+    is proportional to the length.
+    """
+
+    def filled(sorted_entries: Column) -> Column:
+        first, second = "_1", "_2"
+
+        def part(entry: Column, k: Column) -> Column:
+            before = F.when(k == 0, F.lit(-1)).otherwise(F.get(sorted_entries, k - 1)[first])
+            return F.concat(F.array_repeat(F.lit(0.0), (entry[first] - before - 1).cast("int")), F.array(entry[second]))
+
+        last = F.coalesce(F.get(sorted_entries, F.size(sorted_entries) - 1)[first], F.lit(-1))
+        rest = F.array_repeat(F.lit(0.0), F.greatest(length - last - 1, F.lit(0)).cast("int"))
+        return F.concat(F.flatten(F.transform(sorted_entries, part)), rest)
+
+    named = F.coalesce(entries, F.array()).cast("array<struct<_1:bigint,_2:double>>")
+    # Binding the array to a lambda variable keeps it from being built anew for every element.
+    return F.get(F.transform(F.array(named), filled), F.lit(0))
 
 
 def to_rows(cells: DataFrame, n_cols, keys: Sequence[str] = ()) -> DataFrame:
@@ -163,8 +177,7 @@ def to_rows(cells: DataFrame, n_cols, keys: Sequence[str] = ()) -> DataFrame:
     width = F.lit(n_cols) if isinstance(n_cols, int) else (F.col(n_cols) if isinstance(n_cols, str) else n_cols)
     merged = cells.groupBy(*keys, "i", "j").agg(F.sum("v").alias("v"), F.first(width).alias("_width"))
     return merged.groupBy(*keys, "i").agg(
-        F.map_from_entries(F.collect_list(F.struct("j", "v"))).alias("_entries"),
-        F.first("_width").alias("_width"),
+        F.sort_array(F.collect_list(F.struct("j", "v"))).alias("_entries"), F.first("_width").alias("_width")
     ).select(*keys, "i", dense_array(F.col("_entries"), F.col("_width")).alias("row_values"))
 
 

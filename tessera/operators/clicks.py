@@ -83,14 +83,18 @@ def click_rates(labelled: DataFrame, keys: Sequence[str | Column], flag: str = "
 
 
 def enrich_clicks(clicks: DataFrame, impressions: DataFrame) -> DataFrame:
-    """Every distinct click with its impression's referrer, ad and serving time, if any."""
+    """Every distinct click with its impression's referrer, ad and serving time, if any.
+
+    Clicks that name no impression skip the join, where they would all share one key.
+    """
     imps = distinct_impressions(impressions, ["impression_id", "referrer", "ad_id", "ts"]).select(
         "impression_id", "referrer", "ad_id", F.col("ts").alias("impression_ts"), F.lit(True).alias("_found")
     )
     c = distinct_clicks(clicks, ["click_id", "impression_id", "ts"]).select(
         "click_id", "impression_id", F.col("ts").alias("click_ts")
     )
-    return c.join(imps, "impression_id", "left").select(
+    named = c.where(F.col("impression_id").isNotNull()).join(imps, "impression_id", "left")
+    return named.unionByName(c.where(F.col("impression_id").isNull()), allowMissingColumns=True).select(
         "click_id",
         "impression_id",
         "click_ts",

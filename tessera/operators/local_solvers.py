@@ -51,10 +51,12 @@ def top_gram_eigenvalue(i: np.ndarray, j: np.ndarray, v: np.ndarray, max_steps:
         vals, vecs = np.linalg.eigh(t)
         theta = float(vals[-1])
         if b <= 1e-14 * max(abs(theta), 1e-300) or abs(b * vecs[-1, -1]) <= tol * max(abs(theta), 1e-300):
-            break
+            return theta
         betas.append(b)
         basis[k + 1] = w / b
-    return theta
+    if steps == nc:
+        return theta  # the basis spans the whole space, so the value is exact
+    raise RuntimeError(f"the largest singular value did not settle in {max_steps} steps")
 
 
 def pagerank_vector(n: int, i: np.ndarray, j: np.ndarray, v: np.ndarray, damping: float, tol: float, max_rounds: int) -> np.ndarray:
@@ -70,8 +72,8 @@ def pagerank_vector(n: int, i: np.ndarray, j: np.ndarray, v: np.ndarray, damping
         change = np.max(np.abs(new - r) / new)
         r = new
         if change <= tol:
-            break
-    return r
+            return r
+    raise RuntimeError(f"the ranks did not settle in {max_rounds} rounds")
 
 
 def gram_eigen_udf(key: str):

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tessera.functions.hashing import uniform_from_text
 from tessera.operators import cells as C
 from tessera.operators.ordinal import rank_within
-from tessera.operators.skew import hot_keys
 from tessera.sources.tables import TableSet
 from tessera.sources.writers import write_table, write_text_lines
 
@@ -71,8 +70,7 @@ def sparse_matmul_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     fits = C.group_shapes(info, "a", "b").where("fits").select("group_name")
     a = C.group_operand(comp, "a").join(fits, "group_name", "left_semi")
     b = C.group_operand(comp, "b").join(fits, "group_name", "left_semi")
-    hot = C.inner_hot_keys(C.group_operand(valid, "a"), ["group_name"])
-    return C.matmul_cells(a, b, ["group_name"], hot=hot)
+    return C.matmul_cells(a, b, ["group_name"], counted=(C.group_operand(valid, "a"), C.group_operand(valid, "b")))
 
 
 def mismatched_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,37 +98,31 @@ def _vector_groups(info: DataFrame) -> DataFrame:
     return b.join(x, "group_name").where(F.col("n") == F.col("n_x")).select("group_name")
 
 
-def _matrix_vector(b: DataFrame, x: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def _matrix_vector(b: DataFrame, x: DataFrame) -> DataFrame:
     """``group_name, i, v``: ``B x`` over column 0 of the vector."""
-    prod = C.matmul_cells(b, x.where(F.col("j") == 0), ["group_name"], hot=hot)
-    return prod.select("group_name", "i", "v")
+    return C.matvec_cells(b, x.where(F.col("j") == 0), ["group_name"])
 
 
 def matrix_vector_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``g/b * g/x`` for every group whose vector length matches ``b``."""
     cells, info = _inputs(spark, tables_dir)
-    valid = C.valid_cells(cells, info)
-    comp = C.compact_cells(valid)
+    comp = C.compacted(cells, info)
     groups = _vector_groups(info)
     b = C.group_operand(comp, "b").join(groups, "group_name", "left_semi")
     x = C.group_operand(comp, "x").join(groups, "group_name", "left_semi")
-    return _matrix_vector(b, x, C.inner_hot_keys(C.group_operand(valid, "b"), ["group_name"]))
+    return _matrix_vector(b, x)
 
 
 def chain_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``g/a * (g/b * g/x)``: the vector is multiplied first, so no matrix-matrix product is formed."""
     cells, info = _inputs(spark, tables_dir)
-    valid = C.valid_cells(cells, info)
-    comp = C.compact_cells(valid)
+    comp = C.compacted(cells, info)
     ab = C.group_shapes(info, "a", "b").where("fits").select("group_name")
     groups = _vector_groups(info).join(ab, "group_name")
     b = C.group_operand(comp, "b").join(groups, "group_name", "left_semi")
     x = C.group_operand(comp, "x").join(groups, "group_name", "left_semi")
-    y = _matrix_vector(b, x, C.inner_hot_keys(C.group_operand(valid, "b"), ["group_name"]))
-    y = y.select("group_name", F.col("i"), F.lit(0).cast("bigint").alias("j"), "v")
     a = C.group_operand(comp, "a").join(groups, "group_name", "left_semi")
-    hot_a = C.inner_hot_keys(C.group_operand(valid, "a"), ["group_name"])
-    return C.matmul_cells(a, y, ["group_name"], hot=hot_a).select("group_name", "i", "v")
+    return C.matvec_cells(a, _matrix_vector(b, x), ["group_name"])
 
 
 def gram_matrix_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,8 +130,7 @@ def gram_matrix_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells, info = _inputs(spark, tables_dir)
     valid = C.valid_cells(cells, info).where(F.col("matrix").endswith("/a"))
     comp = C.compact_cells(valid).select("matrix", "i", "j", "v")
-    hot = hot_keys(valid.select("matrix", "i"), ["matrix", "i"])
-    return C.gram_cells(comp, ["matrix"], hot=hot)
+    return C.gram_cells(comp, ["matrix"], counted=valid)
 
 
 def matrix_square(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +138,7 @@ def matrix_square(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells, info = _inputs(spark, tables_dir)
     valid = C.valid_cells(cells, info).where(F.col("matrix").startswith("sq/"))
     comp = C.compact_cells(valid).select("matrix", "i", "j", "v")
-    return C.matmul_cells(comp, comp, ["matrix"], hot=C.inner_hot_keys(valid, ["matrix"]))
+    return C.matmul_cells(comp, comp, ["matrix"], counted=(valid, valid))
 
 
 def dense_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,12 +146,10 @@ def dense_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells, info = _inputs(spark, tables_dir)
     vectors = info.where(F.col("n_cols") == 1).select("matrix", "n_rows")
     comp = C.compacted(cells, info).join(vectors, "matrix", "left_semi")
-    entries = comp.groupBy("matrix").agg(F.map_from_entries(F.collect_list(F.struct("i", "v"))).alias("entries"))
+    entries = comp.groupBy("matrix").agg(F.sort_array(F.collect_list(F.struct("i", "v"))).alias("entries"))
     return vectors.join(entries, "matrix", "left").select(
         "matrix",
-        C.dense_array(
-            F.coalesce(F.col("entries"), F.create_map().cast("map<bigint,double>")), F.col("n_rows")
-        ).alias("row_values"),
+        C.dense_array(F.col("entries"), F.col("n_rows")).alias("row_values"),
     )
 
 
@@ -203,7 +192,8 @@ def matrix_marginals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.marginals(_compacted(spark, tables_dir), ["matrix"])
 
 
-# Columns per bucket when cells are numbered in (i, j) order.
+# Rows per band and columns per bucket when cells are numbered in (i, j) order.
+EXPORT_ROW_BAND = 1 << 10
 EXPORT_COLUMN_BLOCK = 1 << 16
 
 
@@ -216,6 +206,7 @@ def export_cells_text(spark: SparkSession, tables_dir: str) -> DataFrame:
         order_cols=["i", "j"],
         buckets={"_row": F.col("i"), "_block": F.floor(F.col("j") / F.lit(EXPORT_COLUMN_BLOCK))},
         name="line_no",
+        bands={"_band": F.floor(F.col("i") / F.lit(EXPORT_ROW_BAND))},
     )
     line = F.concat_ws("\t", F.col("i").cast("string"), F.col("j").cast("string"), F.col("v").cast("string"))
     return ranked.select("matrix", "line_no", "i", "j", line.alias("line"))
@@ -239,46 +230,40 @@ def read_cells_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-# Largest expected number of joined (A, B) pairs the sampled estimate may form.
-SAMPLE_BUDGET = 20_000_000
+# Share of the inner indices that the sampled estimate keeps.
+SAMPLE_RATE = 0.1
 
 
-def sampled_product_estimate(
-    spark: SparkSession, tables_dir: str, budget: int = SAMPLE_BUDGET, seed: int = 42
-) -> DataFrame:
+def sampled_product_estimate(spark: SparkSession, tables_dir: str, rate: float = SAMPLE_RATE, seed: int = 42) -> DataFrame:
     """Unbiased estimate of ``g/a * g/b`` for the group whose exact product is costliest.
 
     The cost of a group is the number of joined pairs, ``sum over t of
     nnz(A[:, t]) * nnz(B[t, :])``, computed from per-index counts of the
-    stored cells. Inner
-    indices ``t`` are kept with probability ``p = min(1, budget / cost)``
-    (a hash of seed, group and ``t``, so the sample is the same on every
-    run and layout), and each kept product is weighted by ``1 / p``. With
-    ``p = 1`` the estimate is the exact product. Columns: ``group_name, i,
-    j, v, sample_rate``.
+    stored cells. Inner indices ``t`` are kept with probability ``rate`` (a
+    hash of seed, group and ``t``, so the sample is the same on every run and
+    layout), and each kept product is weighted by ``1 / rate``. A rate of 1
+    gives the exact product. Columns: ``group_name, i, j, v, sample_rate``.
     """
     cells, info = _inputs(spark, tables_dir)
     valid = C.valid_cells(cells, info)
-    comp = C.compact_cells(valid)
     fits = C.group_shapes(info, "a", "b").where("fits").select("group_name")
-    a = C.group_operand(comp, "a").join(fits, "group_name", "left_semi")
-    b = C.group_operand(comp, "b").join(fits, "group_name", "left_semi")
     # Costs are counted on the stored cells (copies only inflate them slightly),
     # which needs partial counts only, not the compaction shuffle.
-    raw_a = C.group_operand(valid, "a").join(fits, "group_name", "left_semi")
-    raw_b = C.group_operand(valid, "b").join(fits, "group_name", "left_semi")
-    a_counts = raw_a.groupBy("group_name", F.col("j").alias("t")).agg(F.count(F.lit(1)).alias("na"))
-    b_counts = raw_b.groupBy("group_name", F.col("i").alias("t")).agg(F.count(F.lit(1)).alias("nb"))
+    a = C.group_operand(valid, "a").join(fits, "group_name", "left_semi")
+    b = C.group_operand(valid, "b").join(fits, "group_name", "left_semi")
+    a_counts = a.groupBy("group_name", F.col("j").alias("t")).agg(F.count(F.lit(1)).alias("na"))
+    b_counts = b.groupBy("group_name", F.col("i").alias("t")).agg(F.count(F.lit(1)).alias("nb"))
     costs = a_counts.join(b_counts, ["group_name", "t"]).groupBy("group_name").agg(
-        F.sum(F.col("na") * F.col("nb")).alias("cost")
+        F.sum(F.col("na").cast("double") * F.col("nb")).alias("cost")
     )
     top = costs.orderBy(F.col("cost").desc(), F.col("group_name")).first()
     if top is None:
         return spark.createDataFrame([], "group_name string, i long, j long, v double, sample_rate double")
-    group, cost = top["group_name"], float(top["cost"])
-    rate = min(1.0, budget / cost) if cost > 0 else 1.0
-    keep = uniform_from_text(F.concat_ws(":", F.lit(str(seed)), F.col("group_name"), F.col("t").cast("string")), 0.0, 1.0) < F.lit(rate)
-    sa = a.where(F.col("group_name") == group).withColumn("t", F.col("j")).where(keep).drop("t")
-    sb = b.where(F.col("group_name") == group).withColumn("t", F.col("i")).where(keep).drop("t")
-    est = C.matmul_cells(sa, sb, ["group_name"])
-    return est.select("group_name", "i", "j", (F.col("v") / F.lit(rate)).alias("v"), F.lit(rate).alias("sample_rate"))
+
+    def kept(side: DataFrame, inner: str) -> DataFrame:
+        name = F.concat_ws(":", F.lit(str(seed)), F.col("group_name"), F.col(inner).cast("string"))
+        chosen = side.where((F.col("group_name") == top["group_name"]) & (uniform_from_text(name, 0.0, 1.0) < F.lit(rate)))
+        return C.compact_cells(chosen, ["group_name"])
+
+    estimate = C.matmul_cells(kept(a, "j"), kept(b, "i"), ["group_name"])
+    return estimate.select("group_name", "i", "j", (F.col("v") / F.lit(rate)).alias("v"), F.lit(rate).alias("sample_rate"))

@@ -16,7 +16,6 @@ from tessera.functions.text import split_fields
 from tessera.functions.time import seconds_between, utc_date
 from tessera.operators import clicks as K
 from tessera.operators.lines import distinct_lines
-from tessera.sources.scratch import new_location
 from tessera.sources.tables import TableSet
 from tessera.sources.writers import write_table, write_text_lines
 
@@ -191,38 +190,16 @@ def click_delay_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
     )
 
 
-# Below this estimated count, distinct ads are counted exactly.
-EXACT_DISTINCT_BELOW = 1000
+def approx_distinct_ads_per_referrer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct ads per referrer, counted exactly.
 
-
-def approx_distinct_ads_per_referrer(
-    spark: SparkSession, tables_dir: str, rsd: float = 0.01, exact_below: int = EXACT_DISTINCT_BELOW
-) -> DataFrame:
-    """Distinct ads per referrer: HyperLogLog++ estimates, exact for small counts.
-
-    Every task ships one sketch per referrer (relative standard deviation
-    ``rsd``), so a referrer with very many ads costs no shuffle of its ad
-    ids. Sketches are least accurate for small counts, where a collision of
-    two ids is a large relative error; referrers estimated below
-    ``exact_below`` are therefore counted exactly from their (few) distinct
-    ad ids.
+    Sketches are cheap but miss a relative error bound at small counts, where
+    one collision is a large share. Each task ships a (referrer, ad) pair at
+    most once and the pairs are spread by both columns, so no referrer is too
+    large for an exact count.
     """
-    imps, _ = _logs(spark, tables_dir)
-    imps = imps.select("referrer", "ad_id")
-    sketched = imps.groupBy("referrer").agg(F.approx_count_distinct("ad_id", rsd).cast("bigint").alias("est"))
-    # One row per referrer, used twice: written once rather than sketched twice.
-    where = new_location(spark, "distinct-ads")
-    sketched.write.parquet(where)
-    est = spark.read.parquet(where)
-    small = est.where(F.col("est") < exact_below).select(F.col("referrer").alias("_ref"))
-    exact = (
-        imps.join(small, imps["referrer"].eqNullSafe(small["_ref"]), "left_semi")
-        .groupBy("referrer")
-        .agg(F.count_distinct("ad_id").alias("exact"))
-        .select(F.col("referrer").alias("_ref"), "exact")
-    )
-    joined = est.join(exact, est["referrer"].eqNullSafe(exact["_ref"]), "left")
-    return joined.select("referrer", F.coalesce("exact", "est").alias("ads"))
+    pairs = _logs(spark, tables_dir)[0].select("referrer", "ad_id").distinct()
+    return pairs.groupBy("referrer").agg(F.count("ad_id").alias("ads"))
 
 
 # Referrers at or above this share of all impressions are heavy hitters.

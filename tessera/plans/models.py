@@ -51,13 +51,17 @@ def pagerank_square(spark: SparkSession, tables_dir: str, damping: float = DAMPI
 
 
 def embedding_principal_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dominant eigenvalue and unit eigenvector of the embedding Gram matrix ``E^T E``."""
-    gram = B.partial_gram(TableSet(spark, tables_dir).embeddings, "embedding")
-    lam, vec = dominant_eigenpair(spark, gram)
-    d = gram.agg(F.max(F.greatest("i", "j")).alias("d")).first()["d"]
-    width = 0 if d is None else d + 1
-    rows = [(t, float(vec.get(t, 0.0)), lam) for t in range(width)]
-    return spark.createDataFrame(rows, "t bigint, weight double, eigenvalue double")
+    """Dominant eigenvalue and unit eigenvector of the embedding Gram matrix ``E^T E``.
+
+    Spark adds up the Gram matrix, whose size is the embedding width squared;
+    the iteration on it runs in memory.
+    """
+    cells = B.partial_gram(TableSet(spark, tables_dir).embeddings, "embedding").toPandas()
+    width = 0 if cells.empty else int(cells[["i", "j"]].to_numpy().max()) + 1
+    gram = np.zeros((width, width))
+    gram[cells["i"], cells["j"]] = cells["v"]
+    lam, vec = dominant_eigenpair(gram) if width else (0.0, [])
+    return spark.createDataFrame([(t, float(w), lam) for t, w in enumerate(vec)], "t bigint, weight double, eigenvalue double")
 
 
 # Strength of the ridge penalty on the weights (the intercept is not penalised).

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,8 +39,29 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/tessera/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write under the shared root."""
+def write_scratch(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh scratch folder and read it back.
+
+    It is computed once, its lineage ends there, and a lost executor costs
+    nothing that was written.
+    """
+    path = new_location(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def use_default_storage(spark: SparkSession) -> None:
+    """Name a scratch folder on Hadoop's default file system if none is configured.
+
+    On a cluster that file system is shared storage. Where it is the local
+    disk, only a local session may use it.
+    """
     sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_root(spark)}/tessera/rdd-checkpoints")
+    if spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir():
+        return
+    conf = sc._jsc.hadoopConfiguration()
+    default = sc._jvm.org.apache.hadoop.fs.FileSystem.get(conf)
+    if default.getUri().getScheme() == "file" and not sc.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on storage that all executors share")
+    folder = sc._jvm.org.apache.hadoop.fs.Path(f"/tmp/tessera-{uuid.uuid4().hex[:12]}")
+    sc.setCheckpointDir(default.makeQualified(folder).toString())

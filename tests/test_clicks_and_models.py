@@ -118,16 +118,15 @@ def test_pagerank_local_and_distributed(spark):
         assert np.allclose(got["rank"].to_numpy(), want, rtol=1e-6)
 
 
-def test_dominant_eigenpair(spark):
+def test_dominant_eigenpair():
     rng = np.random.default_rng(4)
     x = rng.normal(size=(40, 6))
     g = x.T @ x
-    cells = spark.createDataFrame([(i, j, float(g[i, j])) for i in range(6) for j in range(6)], "i long, j long, v double")
-    lam, vec = dominant_eigenpair(spark, cells)
+    lam, vec = dominant_eigenpair(g)
     vals, vecs = np.linalg.eigh(g)
     w = vecs[:, -1] * np.sign(vecs[np.argmax(np.abs(vecs[:, -1])), -1])
     assert lam == pytest.approx(vals[-1], rel=1e-9)
-    assert np.allclose([vec[t] for t in range(6)], w, atol=1e-9)
+    assert np.allclose(vec, w, atol=1e-9)
 
 
 def test_ridge_matches_normal_equations(spark, sf001):

@@ -84,8 +84,7 @@ def test_columns_and_pairing(spark):
     b = [[1.0, 2.0, 3.0], [4.0, 5.0, 6.0]]
     cols = {r["j"]: r["col_values"] for r in D.columns_of(_rows(spark, b)).collect()}
     assert cols == {0: [1.0, 4.0], 1: [2.0, 5.0], 2: [3.0, 6.0]}
-    n = spark.createDataFrame([("g", 3)], "group_name string, n long")
-    pairs = D.pair_rows_with_columns(_rows(spark, [[1.0, 1.0]]), _rows(spark, b), n).collect()
+    pairs = D.pair_rows_with_columns(_rows(spark, [[1.0, 1.0]]), _rows(spark, b)).collect()
     assert sorted((r["pos"], r["b"]) for r in pairs) == [(0, [1.0, 4.0]), (1, [2.0, 5.0]), (2, [3.0, 6.0])]
 
 
@@ -163,33 +162,51 @@ def test_dense_vectors_have_declared_length(spark, sf001, scratch):
 
 
 def test_sampled_estimate_is_exact_at_full_rate_and_unbiased_below(spark, sf001):
-    full = P.sampled_product_estimate(spark, sf001)
+    full = P.sampled_product_estimate(spark, sf001, rate=1.0)
     group = full.first()["group_name"]
     exact = P.sparse_matmul_job(spark, sf001).where(F.col("group_name") == group)
     assert compare_results(full, exact, ["group_name", "i", "j"]).first()["differing"] == 0
-    est = P.sampled_product_estimate(spark, sf001, budget=1000)
-    rate = est.first()["sample_rate"]
-    assert 0 < rate < 1
+    est = P.sampled_product_estimate(spark, sf001, rate=0.5)
+    assert est.first()["sample_rate"] == 0.5
     total_est = est.agg(F.sum("v")).first()[0]
     total = exact.agg(F.sum("v")).first()[0]
     assert abs(total_est - total) < 0.5 * abs(total) + 1e-9
 
 
-def test_hot_inner_index_is_split_and_exact(spark):
-    from tessera.operators.skew import hot_keys, salted_join
+def test_heavy_inner_indices_are_split_and_exact(spark):
+    from tessera.operators.skew import balanced_join, heavy_keys
 
-    # Column 0 of A and row 0 of B hold most cells, as a skewed inner index would.
+    # Index 0 is crowded on the right side only, index 1 on both.
     rng = np.random.default_rng(12)
-    a = rng.integers(1, 5, (40, 6)) * (rng.random((40, 6)) < 0.3)
-    a[:, 0] = rng.integers(1, 5, 40)
-    b = rng.integers(1, 5, (6, 7)) * (rng.random((6, 7)) < 0.5)
-    b[0, :] = rng.integers(1, 5, 7)
+    a = rng.integers(1, 5, (40, 6)) * (rng.random((40, 6)) < 0.1)
+    b = rng.integers(1, 5, (6, 90)) * (rng.random((6, 90)) < 0.05)
+    a[:3, 0], b[0, :], a[:, 1], b[1, :] = 1, 2, 3, 4
     ca, cb = _cells(spark, a).where("v != 0"), _cells(spark, b).where("v != 0")
-    left = ca.select(F.col("j").alias("t"), "i", "v")
-    hot = hot_keys(left, ["t"], rows_per_salt=20)
-    assert [r["t"] for r in hot.collect()] == [0]
-    joined = salted_join(left, cb.select(F.col("i").alias("t"), F.col("j").alias("k")), ["t"], "i", rows_per_salt=20)
-    plain = left.join(cb.select(F.col("i").alias("t"), F.col("j").alias("k")), ["t"])
+    left, right = ca.select(F.col("j").alias("t"), "i"), cb.select(F.col("i").alias("t"), F.col("j").alias("k"))
+    heavy = heavy_keys(left, right, ["t"], pairs_per_task=225)
+    parts = {r["t"]: (r["_left_parts"], r["_right_parts"]) for r in heavy.collect()}
+    assert parts == {0: (1, 6), 1: (3, 6)}
+    joined, plain = balanced_join(left, right, ["t"], "i", "k", heavy), left.join(right, ["t"])
     assert joined.exceptAll(plain).count() == 0 and plain.exceptAll(joined).count() == 0
-    got = _dense(C.matmul_cells(ca, cb), (40, 7))
-    assert np.array_equal(got, a @ b)
+    assert np.array_equal(_dense(C.matmul_cells(ca, cb), (40, 90)), a @ b)
+
+
+def test_one_large_dense_group_is_spread_over_tiles(spark):
+    rng = np.random.default_rng(5)
+    a, b = rng.normal(size=(9, 4)), rng.normal(size=(4, 11))
+    product = D.matmul_pairs(_rows(spark, a.tolist()), _rows(spark, b.tolist()), tile=4)
+    assert np.allclose(_dense(product, (9, 11)), a @ b)
+    tiles = D._rows_beside_columns(_rows(spark, a.tolist()), _rows(spark, b.tolist()), ["group_name"], 4)
+    assert "_row_tile" in tiles._jdf.queryExecution().optimizedPlan().toString() and tiles.count() == 99
+
+
+def test_operands_that_do_not_fit_fail(spark):
+    with pytest.raises(Exception, match="do not fit"):
+        D.matmul_pairs(_rows(spark, [[1.0, 2.0]]), _rows(spark, [[1.0], [2.0], [3.0]])).collect()
+
+
+def test_long_dense_rows_are_filled_in_linear_time(spark):
+    n = 100_000
+    cells = spark.range(0, n, 3).selectExpr("0L AS i", "id AS j", "double(id) AS v")
+    row = C.to_rows(cells, n).first()["row_values"]
+    assert len(row) == n and row[3] == 3.0 and row[4] == 0.0 and sum(row) == sum(range(0, n, 3))

@@ -172,3 +172,18 @@ def test_table_writers(spark, sf001, scratch):
     rates = os.path.join(scratch, "rates")
     ctr.run_ctr_job(spark, sf001, os.path.join(scratch, "ctr-labels"), rates)
     assert spark.read.parquet(rates).count() == ctr.ctr_job(spark, sf001).count()
+
+
+def test_only_a_minus_may_precede_infinity(spark):
+    from tessera.functions.text import is_number
+
+    words = ["Infinity", "-Infinity", "+Infinity", "NaN", "+1", "-NaN"]
+    rows = spark.createDataFrame([(w,) for w in words], "w string").select("w", is_number("w").alias("ok")).collect()
+    assert [r.w for r in rows if r.ok] == ["Infinity", "-Infinity", "NaN", "+1"]
+
+
+def test_referrer_characters_are_lowered_one_by_one(spark):
+    from tessera.functions.referrer import referrer_host
+
+    row = spark.createDataFrame([("WWW.ΟΔΟΣ.example/X",)], "r string").select(referrer_host("r").alias("h")).first()
+    assert row.h == "οδοσ.example"
