@@ -176,8 +176,8 @@ def plan_fillings(histogram: dict[int, int], capacity: int) -> Counter[tuple[int
         taken = 0
         for length in np.flatnonzero(open_)[::-1].tolist():
             filling = _filling(length, first, capacity)
-            if sum(k * v for k, v in filling.items()) < capacity and step < ROUNDS - 1:
-                continue
+            if sum(k * v for k, v in filling.items()) < capacity:
+                continue  # best fit may still find company for these
             n = min(int(left[k]) // v for k, v in filling.items())
             n = min(n, max(1, int(np.ceil(share * n))))
             if n:
