@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import words
+from tessera.llm.words import BREAKS
 
 FIELDS = 8
 WILDCARD = "<*>"
@@ -29,11 +29,13 @@ def _text_key(text: Column) -> Column:
 
 def _parsed_lines(docs: DataFrame, text_col: str, leading: int) -> DataFrame:
     """One row per distinct text, leaf and field values, with the positions of its lines."""
-    lines = docs.where(F.col(text_col).isNotNull()).select(
-        _text_key(F.col(text_col)).alias("key"), F.posexplode(F.split(text_col, "\n")).alias("at", "line")
-    )
-    masked = F.regexp_replace("line", r"[^\x20\x09-\x0D\d]*+\d[^\x20\x09-\x0D]*+", WILDCARD)
-    tokens = lines.select("key", "at", words(masked).alias("t")).withColumn("n", F.size("t")).where("n > 0")
+    # The key is taken before the lines are exploded, or each line would hash its whole text again.
+    texts = docs.where(F.col(text_col).isNotNull()).select(_text_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
+    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.btrim("line", F.lit(BREAKS)) != "")
+    trimmed = F.btrim("line", F.lit(BREAKS))
+    # Looking for a digit is far cheaper than the replacement, and most lines have none.
+    masked = F.when(trimmed.rlike("[0-9]"), F.regexp_replace(trimmed, r"(?<!\S)[^\s\d]*+\d\S*+", WILDCARD)).otherwise(trimmed)
+    tokens = lines.select("key", "at", F.split(masked, r"[\x20\x09-\x0D]+").alias("t")).withColumn("n", F.size("t"))
     cut = [F.floor(F.col("n") * g / FIELDS).cast("int") for g in range(FIELDS + 1)]
     fields = F.array(*[
         F.when(b > a, F.hash(F.slice("t", a + 1, b - a))) for a, b in zip(cut, cut[1:], strict=False)
