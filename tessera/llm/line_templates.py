@@ -3,23 +3,32 @@
 Lines are parsed like log messages by a tree of fixed depth: the first level
 is the number of words, the next ones are the leading words, with a wildcard
 for any word that holds a digit. Within a leaf, a line is cut into up to
-eight fields; a field value that many documents share belongs to the template,
-any other is a variable. Lines whose template occurs in enough documents are
-dropped.
+eight fields. How common a value is says nothing alone: an author's name may
+be on thousands of pages. So a line's fields are ranked by how many texts of
+the leaf share them, and the most common ones, as many as have to be alike,
+are its template. Lines whose template occurs in enough documents are dropped.
 
-All of it runs on DataFrame functions. After the texts are parsed, only
-hashes of leaves and fields are shuffled.
+A frequent template can lend its values to a rarer one in the same leaf and
+blur it. So the lines found are taken out and the others ranked again, until
+no more are found.
+
+All of it runs on DataFrame functions. Only lines in leaves that enough
+documents share are cut into fields, and only hashes of those are shuffled.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.words import BREAKS
+from tessera.sources.scratch import write_scratch
 
 FIELDS = 8
 WILDCARD = "<*>"
+WORD_BREAK = r"[\x20\x09-\x0D]+"
 
 
 def _text_key(text: Column) -> Column:
@@ -28,41 +37,64 @@ def _text_key(text: Column) -> Column:
 
 
 def _parsed_lines(docs: DataFrame, text_col: str, leading: int) -> DataFrame:
-    """One row per distinct text, leaf and field values, with the positions of its lines."""
+    """One row ``(key, at, n, leaf, line)`` per line with words; numbers in ``line`` are masked."""
     # The key is taken before the lines are exploded, or each line would hash its whole text again.
     texts = docs.where(F.col(text_col).isNotNull()).select(_text_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.btrim("line", F.lit(BREAKS)) != "")
     trimmed = F.btrim("line", F.lit(BREAKS))
     # Looking for a digit is far cheaper than the replacement, and most lines have none.
     masked = F.when(trimmed.rlike("[0-9]"), F.regexp_replace(trimmed, r"(?<!\S)[^\s\d]*+\d\S*+", WILDCARD)).otherwise(trimmed)
-    tokens = lines.select("key", "at", F.split(masked, r"[\x20\x09-\x0D]+").alias("t")).withColumn("n", F.size("t"))
+    tokens = lines.select("key", "at", masked.alias("line")).withColumn("t", F.split("line", WORD_BREAK))
+    return tokens.select("key", "at", F.size("t").alias("n"), F.xxhash64(F.size("t"), F.slice("t", 1, leading)).alias("leaf"), "line")
+
+
+def _candidates(parsed: DataFrame, min_docs: int, min_words: int) -> DataFrame:
+    """Lines of common leaves: one row ``(key, line, leaf, n, fields, at)`` per distinct text and line."""
+    long = parsed.where(F.col("n") >= min_words)
+    # Written tables on both sides let Spark split a join where one leaf or line is very common.
+    leaves = write_scratch(long.groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf"), "common-leaves")
+    tokens = long.join(leaves, "leaf").withColumn("t", F.split("line", WORD_BREAK))
     cut = [F.floor(F.col("n") * g / FIELDS).cast("int") for g in range(FIELDS + 1)]
-    fields = F.array(*[
+    fields = F.array_compact(F.array(*[
         F.when(b > a, F.hash(F.slice("t", a + 1, b - a))) for a, b in zip(cut, cut[1:], strict=False)
-    ])
-    return (
-        tokens.select("key", "at", "n", F.xxhash64("n", F.slice("t", 1, leading)).alias("leaf"), fields.alias("fields"))
-        .groupBy("key", "n", "leaf", "fields")
-        .agg(F.collect_set("at").alias("at"))
+    ]))
+    lines = tokens.select("key", "at", "leaf", "n", fields.alias("fields")).withColumn("line", F.xxhash64("leaf", "fields"))
+    return write_scratch(
+        lines.groupBy("key", "line").agg(*[F.first(c).alias(c) for c in ("leaf", "n", "fields")], F.collect_set("at").alias("at")), "lines"
     )
 
 
-def _recurring_lines(parsed: DataFrame, min_docs: int, min_words: int, similarity: float) -> DataFrame:
-    """The leaves and field values ``(leaf, fields)`` whose template occurs in at least ``min_docs`` texts."""
-    lines = parsed.where(F.col("n") >= min_words).groupBy("leaf", "n", "fields").agg(F.count("*").alias("docs"))
-    leaves = lines.groupBy("leaf").agg(F.sum("docs").alias("all")).where(F.col("all") >= min_docs).select("leaf")
-    lines = lines.join(leaves, "leaf").checkpoint()
-    values = lines.select("leaf", "n", "fields", "docs", F.posexplode("fields").alias("g", "value")).where("value is not null")
-    fixed = values.groupBy("leaf", "g", "value").agg(F.sum("docs").alias("all")).where(F.col("all") >= min_docs).drop("all")
-    templates = (
-        values.join(fixed, ["leaf", "g", "value"])
-        .groupBy("leaf", "n", "fields", "docs")
-        .agg(F.count("*").alias("fixed"), F.sum(F.xxhash64("g", "value") % (1 << 48)).alias("template"))
-        .where(F.col("fixed") >= F.ceil(F.least("n", F.lit(FIELDS)) * F.when(F.col("n") < 6, 1.0).otherwise(similarity)))
-        .checkpoint()
-    )
-    recurring = templates.groupBy("leaf", "template").agg(F.sum("docs").alias("all")).where(F.col("all") >= min_docs).drop("all")
-    return templates.join(recurring, ["leaf", "template"]).select("leaf", "fields")
+def _recurring_lines(lines: DataFrame, min_docs: int, similarity: float) -> DataFrame | None:
+    """The lines ``(line, template)`` whose template occurs in at least ``min_docs`` texts; None if there are none."""
+    alike = F.ceil(F.size("fields") * F.when(F.col("n") < 6, 1.0).otherwise(similarity) - 1e-9).cast("int")
+    left = lines.groupBy("line").agg(
+        *[F.first(c).alias(c) for c in ("leaf", "n", "fields")], F.count("*").alias("docs")
+    ).withColumn("alike", alike)
+    found: list[DataFrame] = []
+    while True:
+        left = write_scratch(left, "lines-left")
+        values = left.select("line", "leaf", "alike", "docs", F.posexplode("fields").alias("g", "value"))
+        common = write_scratch(
+            values.groupBy("leaf", "g", "value").agg(F.sum("docs").alias("all")).where(F.col("all") >= min_docs), "common-values"
+        )
+        ranked = (
+            values.join(common, ["leaf", "g", "value"]).groupBy("line", "leaf", "alike")
+            .agg(F.array_sort(F.collect_list(F.struct((-F.col("all")).alias("all"), "g", "value"))).alias("fixed"))
+            .where(F.size("fixed") >= F.col("alike"))
+        )
+        templates = write_scratch(
+            ranked.select("line", F.xxhash64("leaf", "alike", F.slice("fixed", F.lit(1), F.col("alike"))).alias("template")), "templates"
+        )
+        recurring = (
+            lines.select("key", "line").join(templates, "line").groupBy("template")
+            .agg(F.count_distinct("key").alias("all")).where(F.col("all") >= min_docs).select("template")
+        )
+        now = write_scratch(templates.join(recurring, "template").select("line", "template"), "recurring-lines")
+        if now.isEmpty():
+            return reduce(DataFrame.unionAll, found) if found else None
+        found.append(now)
+        # A value only gets rarer, so a line without enough common ones now has no template later either.
+        left = left.join(templates, "line", "left_semi").join(now, "line", "left_anti")
 
 
 def drop_recurring_lines(
@@ -86,10 +118,11 @@ def drop_recurring_lines(
     near-duplicate removal to judge. A null text stays null, with 0 lines.
     Every row stays, repeated ones too, and no column but the text changes.
     """
-    parsed = _parsed_lines(docs, text_col, leading).checkpoint()
-    recurring = _recurring_lines(parsed, min_docs, min_words, similarity)
+    parsed = write_scratch(_parsed_lines(docs, text_col, leading), "parsed-lines")
+    candidates = _candidates(parsed, min_docs, min_words)
+    recurring = _recurring_lines(candidates, min_docs, similarity)
     drops = (
-        parsed.join(recurring, ["leaf", "fields"])
+        (candidates.join(recurring, "line") if recurring else candidates.limit(0))
         .select("key", F.explode("at").alias("at"))
         .groupBy("key")
         .agg(F.collect_set("at").alias("drop"))

@@ -94,6 +94,22 @@ def test_lines_of_a_recurring_template_go(spark):
     assert drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def letters(seed, n):
+    return " ".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz", k=n))
+
+
+def test_frequent_values_of_a_variable_field_do_not_split_a_template(spark):
+    names = lambda kind, k: [kind + a + b for a in "abcdef" for b in "ghijkl"][:k]
+    # Made-up notices: each author and section is on 30 pages, each pair of them on one; the weekly site is rarer.
+    daily = [f"Posted by {a} in {s} on our daily site" for a in names("au", 30) for s in names("se", 30)]
+    weekly = [f"Posted by {a} in {s} on our weekly site" for a, s in zip(names("au", 30), names("se", 30), strict=True)]
+    one_text = "\n".join(f"Chapter {a} of this long book" for a in names("ch", 30))
+    docs = spark.createDataFrame([(i, f"{letters(i, 40)}\n{line}") for i, line in enumerate(daily + weekly)] + [(-1, one_text)], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert found.pop(-1) == one_text
+    assert found == {i: letters(i, 40) for i in range(len(daily + weekly))}
+
+
 def plain_removal(texts, window):
     """Word positions covered by windows that start at two places or more."""
     starts = defaultdict(list)
