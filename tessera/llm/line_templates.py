@@ -60,7 +60,8 @@ def _candidates(parsed: DataFrame, min_docs: int, min_words: int) -> DataFrame:
     ]))
     lines = tokens.select("key", "at", "leaf", "n", fields.alias("fields")).withColumn("line", F.xxhash64("leaf", "fields"))
     return write_scratch(
-        lines.groupBy("key", "line").agg(*[F.first(c).alias(c) for c in ("leaf", "n", "fields")], F.collect_set("at").alias("at")), "lines"
+        lines.groupBy("key", "line").agg(*[F.first(c).alias(c) for c in ("leaf", "n", "fields")], F.collect_set("at").alias("at"), F.count("*").alias("rows")),
+        "lines",
     )
 
 
@@ -97,30 +98,57 @@ def _recurring_lines(lines: DataFrame, min_docs: int, similarity: float) -> Data
         left = left.join(templates, "line", "left_semi").join(now, "line", "left_anti")
 
 
+def _without_copied_lines(parsed: DataFrame, lines: DataFrame, recurring: DataFrame, min_docs: int, copied: float) -> DataFrame:
+    """The lines of ``recurring`` that still occur in ``min_docs`` texts if near copies count as one text.
+
+    A text with more than ``copied`` of its lines and words in recurring lines
+    may be a near copy. Such texts count as one if their lowest template is the
+    same, which is likely in proportion to what they share.
+    """
+    hits = write_scratch(lines.select("key", "line", "n", "rows").join(recurring, "line"), "recurring-places")
+    shared = hits.groupBy("key").agg(
+        F.sum("rows").alias("lines"), F.sum(F.col("rows") * F.col("n")).alias("words"), F.min("template").alias("lowest")
+    )
+    whole = parsed.groupBy("key").agg(F.count("*").alias("all_lines"), F.sum("n").alias("all_words"))
+    copies = write_scratch(
+        shared.join(whole, "key").where((F.col("lines") > F.col("all_lines") * copied) & (F.col("words") > F.col("all_words") * copied))
+        .select("key", F.struct(F.col("lowest").alias("a"), F.lit(0).alias("b")).alias("group")),
+        "near-copies",
+    )
+    kept = (
+        hits.join(copies, "key", "left").groupBy("template")
+        .agg(F.count_distinct(F.coalesce("group", "key")).alias("all")).where(F.col("all") >= min_docs).select("template")
+    )
+    return recurring.join(kept, "template").select("line")
+
+
 def drop_recurring_lines(
     docs: DataFrame,
     min_docs: int = 10,
     min_words: int = 3,
     similarity: float = 0.7,
-    most_dropped: float = 0.5,
+    copied: float = 0.5,
     leading: int = 2,
     text_col: str = "text",
 ) -> DataFrame:
     """Documents without the lines that many of them share; adds ``lines`` and ``dropped_lines``.
 
-    A line goes if its template occurs in ``min_docs`` different texts; exact
-    copies of a text count once. The template's fixed fields must make up
-    ``similarity`` of the line, or all of it below six words. Lines of fewer
-    than ``min_words`` words stay.
+    A line goes if its template occurs in ``min_docs`` different texts. The
+    template's fixed fields must make up ``similarity`` of the line, or all of
+    it below six words. Lines of fewer than ``min_words`` words stay.
 
-    If more than ``most_dropped`` of a text would go, the text is a copy of
-    others rather than a page with boilerplate; it is left whole, for
-    near-duplicate removal to judge. A null text stays null, with 0 lines.
-    Every row stays, repeated ones too, and no column but the text changes.
+    Exact copies of a text count once, and so do near copies: texts that share
+    more than ``copied`` of their lines and words. So what only copies of one
+    page have in common stays, for near-duplicate removal to judge, while
+    boilerplate goes from every text, however little is left of it. A null
+    text stays null, with 0 lines. Every row stays, repeated ones too, and no
+    column but the text changes.
     """
     parsed = write_scratch(_parsed_lines(docs, text_col, leading), "parsed-lines")
     candidates = _candidates(parsed, min_docs, min_words)
     recurring = _recurring_lines(candidates, min_docs, similarity)
+    if recurring:
+        recurring = _without_copied_lines(parsed, candidates, recurring, min_docs, copied)
     drops = (
         (candidates.join(recurring, "line") if recurring else candidates.limit(0))
         .select("key", F.explode("at").alias("at"))
@@ -130,7 +158,7 @@ def drop_recurring_lines(
     whole = F.col("row")[text_col]
     lines = F.split(whole, "\n")
     rest = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("drop", i)), "\n")
-    changed = F.col("rest").isNotNull() & (F.length("rest") >= F.length(whole) * (1 - most_dropped))
+    changed = F.col("rest").isNotNull()
     return (
         docs.select(F.struct("*").alias("row"), _text_key(F.col(text_col)).alias("key"))
         .join(drops, "key", "left")

@@ -110,6 +110,18 @@ def test_frequent_values_of_a_variable_field_do_not_split_a_template(spark):
     assert found == {i: letters(i, 40) for i in range(len(daily + weekly))}
 
 
+def test_boilerplate_goes_from_short_pages_and_stays_in_copies(spark):
+    footer = "All rights reserved by the owners of this site and their many partners"
+    # Made-up pages: long ones, short ones that are mostly footer, and copies of one report with an edited line each.
+    long = {i: letters(i, 60) for i in range(12)}
+    short = {100 + i: f"only {letters(i, 3)}" for i in range(5)}
+    report = [letters(500 + k, 30) for k in range(20)]
+    edited = {200 + i: "\n".join([*report[:i], letters(600 + i, 30), *report[i + 1 :]]) for i in range(20)}
+    rows = [(i, f"{text}\n{footer}") for i, text in (long | short | edited).items()] + [(300, footer)]
+    found = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == long | short | edited | {300: ""}
+
+
 def plain_removal(texts, window):
     """Word positions covered by windows that start at two places or more."""
     starts = defaultdict(list)
