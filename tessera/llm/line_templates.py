@@ -2,18 +2,19 @@
 
 Lines are parsed like log messages by a tree of fixed depth: the first level
 is the number of words, the next ones are the leading words, with a wildcard
-for any word that holds a digit. Within a leaf, a line is cut into up to
-eight fields. How common a value is says nothing alone: an author's name may
-be on thousands of pages. So a line's fields are ranked by how many texts of
-the leaf share them, and the most common ones, as many as have to be alike,
-are its template. Lines whose template occurs in enough documents are dropped.
-
-A frequent template can lend its values to a rarer one in the same leaf and
+for any word that holds a digit. Within a leaf, lines are compared word by
+word. How common a word is says nothing alone: an author's name may be on
+thousands of pages. So a line's words are ranked by how many texts of the leaf
+have them at the same position, and the most common ones, as many as have to
+be alike, are its template. Lines whose template occurs in enough documents
+are dropped.
+
+A frequent template can lend its words to a rarer one in the same leaf and
 blur it. So the lines found are taken out and the others ranked again, until
 no more are found.
 
 All of it runs on DataFrame functions. Only lines in leaves that enough
-documents share are cut into fields, and only hashes of those are shuffled.
+documents share are compared, and only hashes of those are shuffled.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ from pyspark.sql import functions as F
 from tessera.llm.words import BREAKS
 from tessera.sources.scratch import write_scratch
 
-FIELDS = 8
 WILDCARD = "<*>"
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
@@ -49,38 +49,34 @@ def _parsed_lines(docs: DataFrame, text_col: str, leading: int) -> DataFrame:
 
 
 def _candidates(parsed: DataFrame, min_docs: int, min_words: int) -> DataFrame:
-    """Lines of common leaves: one row ``(key, line, leaf, n, fields, at)`` per distinct text and line."""
+    """Lines of common leaves: one row ``(key, line, leaf, n, words, at, rows)`` per distinct text and line."""
     long = parsed.where(F.col("n") >= min_words)
     # Written tables on both sides let Spark split a join where one leaf or line is very common.
     leaves = write_scratch(long.groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf"), "common-leaves")
-    tokens = long.join(leaves, "leaf").withColumn("t", F.split("line", WORD_BREAK))
-    cut = [F.floor(F.col("n") * g / FIELDS).cast("int") for g in range(FIELDS + 1)]
-    fields = F.array_compact(F.array(*[
-        F.when(b > a, F.hash(F.slice("t", a + 1, b - a))) for a, b in zip(cut, cut[1:], strict=False)
-    ]))
-    lines = tokens.select("key", "at", "leaf", "n", fields.alias("fields")).withColumn("line", F.xxhash64("leaf", "fields"))
+    hashes = F.transform(F.split("line", WORD_BREAK), lambda word: F.hash(word))
+    lines = long.join(leaves, "leaf").select("key", "at", "leaf", "n", hashes.alias("words")).withColumn("line", F.xxhash64("leaf", "words"))
     return write_scratch(
-        lines.groupBy("key", "line").agg(*[F.first(c).alias(c) for c in ("leaf", "n", "fields")], F.collect_set("at").alias("at"), F.count("*").alias("rows")),
+        lines.groupBy("key", "line").agg(*[F.first(c).alias(c) for c in ("leaf", "n", "words")], F.collect_set("at").alias("at"), F.count("*").alias("rows")),
         "lines",
     )
 
 
 def _recurring_lines(lines: DataFrame, min_docs: int, similarity: float) -> DataFrame | None:
     """The lines ``(line, template)`` whose template occurs in at least ``min_docs`` texts; None if there are none."""
-    alike = F.ceil(F.size("fields") * F.when(F.col("n") < 6, 1.0).otherwise(similarity) - 1e-9).cast("int")
+    alike = F.ceil(F.col("n") * F.when(F.col("n") < 6, 1.0).otherwise(similarity) - 1e-9).cast("int")
     left = lines.groupBy("line").agg(
-        *[F.first(c).alias(c) for c in ("leaf", "n", "fields")], F.count("*").alias("docs")
+        *[F.first(c).alias(c) for c in ("leaf", "n", "words")], F.count("*").alias("docs")
     ).withColumn("alike", alike)
     found: list[DataFrame] = []
     while True:
         left = write_scratch(left, "lines-left")
-        values = left.select("line", "leaf", "alike", "docs", F.posexplode("fields").alias("g", "value"))
+        values = left.select("line", "leaf", "alike", "docs", F.posexplode("words").alias("g", "word"))
         common = write_scratch(
-            values.groupBy("leaf", "g", "value").agg(F.sum("docs").alias("all")).where(F.col("all") >= min_docs), "common-values"
+            values.groupBy("leaf", "g", "word").agg(F.sum("docs").alias("all")).where(F.col("all") >= min_docs), "common-words"
         )
         ranked = (
-            values.join(common, ["leaf", "g", "value"]).groupBy("line", "leaf", "alike")
-            .agg(F.array_sort(F.collect_list(F.struct((-F.col("all")).alias("all"), "g", "value"))).alias("fixed"))
+            values.join(common, ["leaf", "g", "word"]).groupBy("line", "leaf", "alike")
+            .agg(F.array_sort(F.collect_list(F.struct((-F.col("all")).alias("all"), "g", "word"))).alias("fixed"))
             .where(F.size("fixed") >= F.col("alike"))
         )
         templates = write_scratch(
@@ -94,7 +90,7 @@ def _recurring_lines(lines: DataFrame, min_docs: int, similarity: float) -> Data
         if now.isEmpty():
             return reduce(DataFrame.unionAll, found) if found else None
         found.append(now)
-        # A value only gets rarer, so a line without enough common ones now has no template later either.
+        # A word only gets rarer, so a line without enough common ones now has no template later either.
         left = left.join(templates, "line", "left_semi").join(now, "line", "left_anti")
 
 
@@ -134,7 +130,7 @@ def drop_recurring_lines(
     """Documents without the lines that many of them share; adds ``lines`` and ``dropped_lines``.
 
     A line goes if its template occurs in ``min_docs`` different texts. The
-    template's fixed fields must make up ``similarity`` of the line, or all of
+    template's fixed words must make up ``similarity`` of the line, or all of
     it below six words. Lines of fewer than ``min_words`` words stay.
 
     Exact copies of a text count once, and so do near copies: texts that share

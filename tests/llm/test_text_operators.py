@@ -110,6 +110,15 @@ def test_frequent_values_of_a_variable_field_do_not_split_a_template(spark):
     assert found == {i: letters(i, 40) for i in range(len(daily + weekly))}
 
 
+def test_long_lines_may_differ_in_words_far_apart(spark):
+    # A made-up notice of 24 words; its 3 names are far apart.
+    notice = "This page was written by {} for the readers of our site and checked by {} before it went to {} for last reading"
+    assert len(notice.split()) == 24
+    rows = [(i, f"{letters(i, 60)}\n{notice.format(f'au{c}', f'ch{c}', f're{c}')}") for i, c in enumerate("abcdefghijkl")]
+    found = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: letters(i, 60) for i in range(12)}
+
+
 def test_boilerplate_goes_from_short_pages_and_stays_in_copies(spark):
     footer = "All rights reserved by the owners of this site and their many partners"
     # Made-up pages: long ones, short ones that are mostly footer, and copies of one report with an edited line each.
