@@ -121,23 +121,21 @@ def repeated_windows(docs: DataFrame, window: int, gram: int, text_col: str = "t
             yield frame.assign(anchor=frame["anchor"].to_numpy(np.uint64).view(np.int64))
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, last = _WordHashes(), None
+        known = _WordHashes()
         for batch in batches:
             keys, parts = [], []
             for key, key2, text, first, n in zip(*(batch[c] for c in ("key", "key2", "text", "first", "n")), strict=True):
-                if (key, key2) == last:  # rows come sorted by key: a copy of the text before
-                    continue
-                last = key, key2
                 hashes = rolling_hashes(known.of(_words(text)), window)
                 edges = np.zeros(len(hashes) + 1, np.int64)
                 np.add.at(edges, first, 1)
                 np.add.at(edges, first + n, -1)
                 at = np.flatnonzero(np.cumsum(edges[:-1]))
-                keys.append(last)
+                keys.append((key, key2))
                 parts.append((at, hashes[at].view(np.int64)))
             yield _frame(keys, parts, ["at", "hash"])
 
     texts = docs.where(F.col(text_col).isNotNull()).select(*_key(F.col(text_col)), F.col(text_col).alias("text"))
+    texts = _written(spark, texts.dropDuplicates(["key", "key2"]), "distinct-texts")
     runs = _written(spark, texts.mapInPandas(anchors, "key long, key2 int, anchor long, first int, n int"), "anchors")
     # Written tables on both sides let Spark split a join where one anchor or window is very common.
     again = _written(spark, runs.groupBy("anchor").count().where("count > 1").select("anchor"), "common-anchors")

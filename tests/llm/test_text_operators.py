@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import repeats
 from tessera.llm.line_templates import drop_recurring_lines
 from tessera.llm.mixing import mix_sources, repeat_documents
 from tessera.llm.packing import default_tokenizer, encoding, pack_sequences, plan_fillings, token_pieces
@@ -169,6 +170,23 @@ def test_repeated_windows_go_everywhere(spark):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_exact_copies_are_searched_once(spark, monkeypatch):
+    sizes, write = defaultdict(list), repeats._written
+
+    def counting(session, rows, name):
+        out = write(session, rows, name)
+        sizes[name].append(out.count())
+        return out
+
+    monkeypatch.setattr(repeats, "_written", counting)
+    text, other = letters(1, 600), letters(2, 100) + " " + letters(1, 50)
+    for copies in (1, 40):
+        docs = spark.createDataFrame([(i, text) for i in range(copies)] + [(-1, other)], "doc_id long, text string").repartition(4)
+        gone = {r.doc_id: r.n_removed for r in remove_repeated_passages(docs).collect()}
+        assert gone == {i: 50 if copies == 1 else 600 for i in range(copies)} | {-1: 50}
+    assert sizes and all(one == many for one, many in sizes.values())
+
+
 def test_repeated_windows_of_the_documents_table(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     check_removal(docs, {r.doc_id: r.text for r in docs.collect()}, 35, 12)
