@@ -36,13 +36,20 @@ OUTPUT_BYTES = 8 << 20
 #: How byte-level BPE splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+END_OF_TEXT = "<|endoftext|>"
+
 
 @cache
 def encoding(rank_file: str) -> tiktoken.Encoding:
-    """A byte-level BPE from a file of ``base64(token) rank`` lines; special tokens are ordinary text."""
+    """A byte-level BPE from a file of ``base64(token) rank`` lines, with ``END_OF_TEXT`` as the id after them."""
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(rank_file), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(rank_file), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+
+
+def token_ids(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text; ``END_OF_TEXT`` within it is a single token."""
+    return encoder.encode(text, allowed_special={END_OF_TEXT}) if END_OF_TEXT in text else encoder.encode_ordinary(text)
 
 
 def token_pieces(
@@ -77,7 +84,7 @@ def token_pieces(
                 )
 
             for i, text in enumerate(batch.column(1)):
-                ids = encoder.encode_ordinary(text.as_py() or "")
+                ids = token_ids(encoder, text.as_py() or "")
                 tokens = np.array(ids, "<u4").tobytes() + end
                 n = len(tokens) // 4
                 edges = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.llm import repeats
 from tessera.llm.line_templates import drop_recurring_lines
 from tessera.llm.mixing import mix_sources, repeat_documents
-from tessera.llm.packing import default_tokenizer, encoding, pack_sequences, plan_fillings, token_pieces
+from tessera.llm.packing import default_tokenizer, encoding, pack_sequences, plan_fillings, token_ids, token_pieces
 from tessera.llm.repeats import remove_repeated_passages, rolling_hashes
 from tessera.llm.words import word_count, words
 
@@ -203,13 +203,12 @@ def test_ids_equal_those_of_the_tokenizers_library(sf01, spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rng = random.Random(2)
     signs = ["a", "'s", " ", "\n", "\t", " ", "　", "\x1c", "\x85", "1", "é", ".", "'", "<|endoftext|>", "\U0001f600", "́"]
     texts = [t or "" for t in ODD_TEXTS] + [" " * 100_000, "\n" * 100_000 + "a", "ab" * 50_000] + ["".join(rng.choices(signs, k=30)) for _ in range(500)]
     texts += [r.text or "" for r in spark.read.parquet(f"{sf01}/documents.parquet").select("text").limit(200).collect()]
     for text in texts:
-        assert encoding(default_tokenizer()).encode_ordinary(text) == tokenizer.encode(text, add_special_tokens=False).ids
+        assert token_ids(encoding(default_tokenizer()), text) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_fillings_hold_every_piece_and_few_are_needed():
@@ -232,7 +231,7 @@ def test_packed_tokens_read_back_as_the_texts(spark):
         pieces[r.doc_id].append(r)
     for i, text in texts.items():
         if i:
-            assert b"".join(r.tokens for r in pieces[i]) == np.array([*encoding(default_tokenizer()).encode_ordinary(text or ""), 0], "<u4").tobytes()
+            assert b"".join(r.tokens for r in pieces[i]) == np.array([*token_ids(encoding(default_tokenizer()), text or ""), 0], "<u4").tobytes()
             assert [r.start for r in pieces[i]] == np.cumsum([0] + [r.length for r in pieces[i]])[:-1].tolist()
             assert all(r.length == 64 for r in pieces[i][1:])
     assert len(pieces[0]) == 2 and out["doc_id"].isna().sum() == 1
