@@ -205,7 +205,7 @@ def test_ids_equal_those_of_the_tokenizers_library(sf01, spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng = random.Random(2)
     signs = ["a", "'s", " ", "\n", "\t", " ", "　", "\x1c", "\x85", "1", "é", ".", "'", "<|endoftext|>", "\U0001f600", "́"]
-    texts = [t or "" for t in ODD_TEXTS] + [" " * 100_000, "\n" * 100_000 + "a", "ab" * 50_000] + ["".join(rng.choices(signs, k=30)) for _ in range(500)]
+    texts = [t or "" for t in ODD_TEXTS] + [" " * 2_000_000 + "b", "\n" * 100_000 + "<|endoftext|>" + "\t" * 100_001 + "a", "ab" * 50_000] + ["".join(rng.choices(signs, k=30)) for _ in range(500)]
     texts += [r.text or "" for r in spark.read.parquet(f"{sf01}/documents.parquet").select("text").limit(200).collect()]
     for text in texts:
         assert token_ids(encoding(default_tokenizer()), text) == tokenizer.encode(text, add_special_tokens=False).ids
@@ -222,6 +222,38 @@ def test_fillings_hold_every_piece_and_few_are_needed():
     assert not plan_fillings({}, 100)
 
 
+def test_few_lengths_need_no_more_sequences_than_their_bound():
+    # Two kinds of sequences, 1032 + 521 + 491 and 2 * 531 + 2 * 491, hold everything.
+    assert plan_fillings({1032: 600, 531: 600, 521: 600, 491: 1200}, 2048).total() == 900
+
+
+def fewest_sequences(lengths, capacity):
+    """The least number of sequences, by trying every way to place the pieces from long to short."""
+    lengths, best = sorted(lengths, reverse=True), [len(lengths)]
+
+    def place(i, rooms):
+        if len(rooms) >= best[0]:
+            return
+        if i == len(lengths):
+            best[0] = len(rooms)
+            return
+        for room in {r for r in rooms if r >= lengths[i]}:
+            k = rooms.index(room)
+            place(i + 1, rooms[:k] + [room - lengths[i]] + rooms[k + 1 :])
+        place(i + 1, [*rooms, capacity - lengths[i]])
+
+    place(0, [])
+    return best[0]
+
+
+def test_small_sets_of_pieces_are_packed_as_well_as_can_be():
+    rng, more = random.Random(5), 0
+    for _ in range(150):
+        lengths = [rng.randint(1, 20) for _ in range(rng.randint(1, 9))]
+        more += plan_fillings(dict(Counter(lengths)), 20).total() - fewest_sequences(lengths, 20)
+    assert more <= 1
+
+
 def test_packed_tokens_read_back_as_the_texts(spark):
     texts = {i: t for i, t in enumerate(ODD_TEXTS)} | {i: "word and another " * (i % 97) for i in range(100, 400)}
     docs = spark.createDataFrame([*texts.items(), (0, None), (None, "no id")], "doc_id long, text string").repartition(3)
@@ -242,6 +274,13 @@ def test_packed_tokens_read_back_as_the_texts(spark):
     assert pack_sequences(token_pieces(docs.limit(0), default_tokenizer())).count() == 0
 
 
+def test_packing_keeps_columns_and_replaces_those_it_adds(spark):
+    pieces = spark.createDataFrame([(5, "a", "b", 1, "c"), (6, "d", "e", 2, "f")], "length int, row string, place string, offset int, part string")
+    out = pack_sequences(pieces, capacity=11)
+    assert out.columns == ["length", "row", "place", "part", "sequence_id", "offset"]
+    assert {(r.row, r.place, r.part) for r in out.collect()} == {("a", "b", "c"), ("d", "e", "f")}
+
+
 def test_checksum_of_tokens(spark):
     docs = spark.createDataFrame([(1, "hello there")], "doc_id long, text string")
     row = token_pieces(docs, default_tokenizer()).select("tokens", F.crc32("tokens")).first()
