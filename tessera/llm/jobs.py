@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat, line_templates, mixing, neighbors, packing, repeats, simhash, url_templates, vector_duplicates
+from tessera.llm import chat, conversation_repair, line_templates, mixing, neighbors, packing, repeats, simhash, url_templates, vector_duplicates
 from tessera.llm.toxicity import fit_toxicity, toxicity
 from tessera.llm.words import word_count
 from tessera.sources.tables import read_table
@@ -52,6 +52,12 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Repair conversations ``(conv_id, turn, role, text)``, with a digest of what they have become."""
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    return conversation_repair.repair_conversations(turns).withColumn("repaired_sha256", F.sha2(lines, 256)).drop("turns")
+
+
 def document_fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: shingles of 3 words, fingerprints 2 bits apart at most."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
