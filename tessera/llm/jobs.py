@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat, conversation_repair, line_templates, mixing, neighbors, packing, repeats, simhash, url_templates, vector_duplicates
+from tessera.llm import chat, conversation_repair, line_templates, mixed_packing, mixing, neighbors, packing, repeats, simhash, url_templates, vector_duplicates
 from tessera.llm.toxicity import fit_toxicity, toxicity
 from tessera.llm.words import word_count
 from tessera.sources.tables import read_table
@@ -38,6 +38,12 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def evenly_mixed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document's tokens in sequences of 1024 that all hold the sources in proportion."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    return mixed_packing.pack_mixed(docs, packing.default_tokenizer(), capacity=1024, end_id=0).drop("tokens")
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations ``(conv_id, turn, role, text)`` and show, from the output alone, that nothing was lost."""
     formatted = chat.format_conversations(turns.withColumn("parts", chat.text_parts(F.col("text"))))
