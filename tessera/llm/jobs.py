@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import chat, conversation_repair, line_templates, mixed_packing, mixing, neighbors, packing, repeats, simhash, url_templates, vector_duplicates
+from tessera.llm.divergence import source_divergence
 from tessera.llm.toxicity import fit_toxicity, toxicity
 from tessera.llm.words import word_count
 from tessera.sources.tables import read_table
@@ -38,6 +39,11 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def divergence_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the 50 terms that tell most about each."""
+    return source_divergence(read_table(spark, tables_dir, "documents").select("text", "lang", "source"), min_docs=30, top=50)
+
+
 def evenly_mixed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document's tokens in sequences of 1024 that all hold the sources in proportion."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
