@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import uniform_from_text
 from tessera.operators import cells as C
+from tessera.operators.components import connected_components
 from tessera.operators.ordinal import rank_within
+from tessera.sources.scratch import write_scratch
 from tessera.sources.tables import TableSet
 from tessera.sources.writers import write_table, write_text_lines
 
@@ -267,3 +269,19 @@ def sampled_product_estimate(spark: SparkSession, tables_dir: str, rate: float =
 
     estimate = C.matmul_cells(kept(a, "j"), kept(b, "i"), ["group_name"])
     return estimate.select("group_name", "i", "j", (F.col("v") / F.lit(rate)).alias("v"), F.lit(rate).alias("sample_rate"))
+
+
+def independent_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of rows and columns that share no cell with the rest: ``matrix, axis, idx, block``.
+
+    ``block`` is the smallest row index of the group. Within a matrix, row t is
+    node 2t and column t is node 2t + 1.
+    """
+    cells, info = _inputs(spark, tables_dir)
+    places = C.valid_cells(cells, info).select("matrix", (F.col("i") * 2).alias("row"), (F.col("j") * 2 + 1).alias("col"))
+    roots = connected_components(places, "row", "col", ["matrix"])
+    # Every node has a link, so the nodes are those with a root and the roots themselves.
+    nodes = roots.unionAll(roots.select("matrix", F.col("root").alias("node"), "root").distinct())
+    first = write_scratch(nodes.where("node % 2 = 0").groupBy("matrix", "root").agg((F.min("node") / 2).cast("long").alias("block")), "first-rows")
+    axis = F.when(F.col("node") % 2 == 0, "row").otherwise("col")
+    return nodes.join(first, ["matrix", "root"]).select("matrix", axis.alias("axis"), F.floor(F.col("node") / 2).alias("idx"), "block")

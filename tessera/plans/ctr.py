@@ -15,7 +15,9 @@ from tessera.functions.referrer import referrer_host
 from tessera.functions.text import split_fields
 from tessera.functions.time import seconds_between, utc_date
 from tessera.operators import clicks as K
+from tessera.operators.cells import matmul_cells
 from tessera.operators.lines import distinct_lines
+from tessera.sources.scratch import write_scratch
 from tessera.sources.tables import TableSet
 from tessera.sources.writers import write_table, write_text_lines
 
@@ -279,3 +281,35 @@ def events_view_click_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     labelled = views.join(clicked_views, "event_id", "left").withColumn("clicked", F.coalesce("clicked", F.lit(0)))
     return K.click_rates(labelled, ["referrer", "ad_id"]).select("referrer", "ad_id", "impressions", "clicks", "rate")
+
+
+def similar_ads(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For every clicked ad, the ``k`` ads whose clicks are spread most alike over referrers.
+
+    The inner products of all ads' click counts are the matrix of clicks by
+    referrer times its transpose. Ads are ranked by squared inner product over
+    squared length, whose whole part and remainder are exact, so equally
+    similar ads are ties and go by their ids.
+    """
+    impressions, clicks = _logs(spark, tables_dir)
+    counts = write_scratch(
+        K.label_impressions(impressions, clicks).where("clicked = 1 and ad_id is not null and referrer is not null")
+        .groupBy("ad_id", "referrer").agg(F.count("*").alias("v")),
+        "clicks-by-ad",
+    )
+    ads = counts.select(F.col("ad_id").alias("i"), F.col("referrer").alias("j"), "v")
+    products = matmul_cells(ads, ads.select(F.col("j").alias("i"), F.col("i").alias("j"), "v"))
+    lengths = write_scratch(counts.groupBy("ad_id").agg(F.sum(F.col("v") * F.col("v")).alias("length")), "ad-lengths")
+    square = F.col("v").cast("decimal(19,0)") * F.col("v").cast("decimal(19,0)")
+    pairs = (
+        products.where("i <> j")
+        .join(lengths.select(F.col("ad_id").alias("j"), F.col("length").cast("decimal(19,0)").alias("other")), "j")
+        .join(lengths.select(F.col("ad_id").alias("i"), "length"), "i")
+        .select(
+            F.col("i").alias("ad_id"), F.col("j").alias("neighbor"), F.call_function("div", square, F.col("other")).alias("whole"),
+            ((square % F.col("other")).cast("double") / F.col("other").cast("double")).alias("rest"),
+            (F.col("v") / F.sqrt(F.col("length").cast("double") * F.col("other").cast("double"))).alias("similarity"),
+        )
+    )
+    best = Window.partitionBy("ad_id").orderBy(F.desc("whole"), F.desc("rest"), "neighbor")
+    return pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("ad_id", "rank", "neighbor", "similarity")

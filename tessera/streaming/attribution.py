@@ -13,7 +13,7 @@ exactly once each:
 
 Everything runs in Spark's own stateful operators (no Python per key), and
 state is bounded by the watermarks: the watermark trails the largest event
-time by the two-hour lateness limit, the join keeps an impression until the
+time by a little more than the two-hour lateness limit, the join keeps an impression until the
 watermark passes one hour after it, and the de-duplication state expires
 after the lateness limit. Rows arrive in ``logged_at`` order and an on-time
 row is logged within two hours of its event time, so no on-time row is ever
@@ -39,8 +39,9 @@ from tessera.streaming.io import (
     write_batch,
 )
 
-# Lateness limit, which is also the watermark delay.
-LATENESS = "2 hours"
+# Spark drops rows at the watermark as well as behind it, and a row logged exactly
+# two hours late is on time, so the watermark trails a little further behind.
+LATENESS = "2 hours 1 second"
 # Attribution window: a click counts from this long before to this long after its impression.
 CLICK_BEFORE = "1 minute"
 CLICK_AFTER = "1 hour"
