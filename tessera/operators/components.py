@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -12,24 +13,34 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tessera.sources.scratch import write_scratch
 
 
-def _stars(links: pd.DataFrame) -> pd.DataFrame:
-    """Links from each node to the smallest one it reaches within ``links``."""
-    parent: dict[int, int] = {}
+#: Links that a task joins into trees before it hands them on.
+LINKS_AT_ONCE = 1_000_000
 
-    def find(x: int) -> int:
-        root = x
+
+class _Trees:
+    """Links within one graph, held as few that connect the same nodes."""
+
+    def __init__(self) -> None:
+        self.parent: dict[int, int] = {}
+
+    def find(self, x: int) -> int:
+        parent, root = self.parent, x
         while parent.setdefault(root, root) != root:
             root = parent[root]
         while parent[x] != root:
             parent[x], x = root, parent[x]
         return root
 
-    for a, b in zip(links["node"].tolist(), links["root"].tolist(), strict=True):
-        a, b = find(a), find(b)
-        if a != b:
-            parent[max(a, b)] = min(a, b)
-    pairs = [(x, find(x)) for x in parent]
-    return pd.DataFrame([p for p in pairs if p[0] != p[1]], columns=["node", "root"], dtype="int64")
+    def add(self, links: pd.DataFrame) -> None:
+        for a, b in zip(links["node"].tolist(), links["root"].tolist(), strict=True):
+            a, b = self.find(a), self.find(b)
+            if a != b:
+                self.parent[max(a, b)] = min(a, b)
+
+    def links(self) -> pd.DataFrame:
+        """A link from every node to the smallest one it reaches."""
+        pairs = [(x, self.find(x)) for x in self.parent]
+        return pd.DataFrame([p for p in pairs if p[0] != p[1]], columns=["node", "root"], dtype="int64")
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b", keys: Sequence[str] = ()) -> DataFrame:
@@ -40,8 +51,9 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b", keys: Seq
     Links may repeat, run either way or join a node to itself; links with a
     null end or key are ignored. An empty table gives an empty result.
 
-    Each task first replaces its links, one Arrow batch at a time, by as few
-    that connect the same nodes. Rounds then alternate two steps until nothing
+    Tasks first replace up to LINKS_AT_ONCE links at a time by as few that
+    connect the same nodes, and once more after what is left has been dealt out
+    to as many tasks as that takes. Rounds then alternate two steps until nothing
     changes: every node hands its larger neighbours to its smallest neighbour,
     then its smaller ones. The minimum of each node is written before it is
     joined to the links, so Spark can split the links of a very common node
@@ -52,15 +64,33 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b", keys: Seq
     schema = StructType([*[named.schema[k] for k in keys], StructField("node", LongType()), StructField("root", LongType())])
 
     def forests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        graphs: defaultdict[tuple, _Trees] = defaultdict(_Trees)
+        held = 0
+
+        def joined() -> Iterator[pd.DataFrame]:
+            for values, trees in graphs.items():
+                yield trees.links().assign(**dict(zip(keys, values, strict=True)))[[*keys, "node", "root"]]
+
         for batch in batches:
             for values, part in batch.groupby(keys, sort=False) if keys else [((), batch)]:
-                yield _stars(part).assign(**dict(zip(keys, values, strict=True)))[[*keys, "node", "root"]]
+                graphs[values].add(part)
+            held += len(batch)
+            if held >= LINKS_AT_ONCE:
+                yield from joined()
+                graphs.clear()
+                held = 0
+        yield from joined()
 
     def lowest(rows: DataFrame) -> DataFrame:
         return write_scratch(rows.groupBy(*keys, "node").agg(F.min("root").alias("low")), "lowest")
 
-    edges = write_scratch(named.mapInPandas(forests, schema).distinct(), "links")
-    before = None
+    def signature(rows: DataFrame) -> tuple:
+        return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*keys, "node", "root").cast("decimal(38,0)"))).first())
+
+    edges = write_scratch(named.mapInPandas(forests, schema), "links")
+    tasks = edges.count() // LINKS_AT_ONCE + 1
+    edges = write_scratch(edges.repartition(tasks).mapInPandas(forests, schema).distinct(), "links")
+    before = signature(edges)
     while True:
         both = edges.union(edges.select(*keys, F.col("root").alias("node"), F.col("node").alias("root")))
         low = lowest(both).withColumn("low", F.least("low", "node"))
@@ -74,7 +104,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b", keys: Seq
             edges.join(lowest(edges), [*keys, "node"]).select(*keys, F.explode(pairs).alias("e")).select(*keys, "e.*").where("node <> root").distinct(),
             "links",
         )
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64(*keys, "node", "root").cast("decimal(38,0)"))).first()
+        now = signature(edges)
         if now == before:
             return edges
         before = now

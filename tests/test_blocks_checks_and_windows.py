@@ -31,7 +31,9 @@ def plain_roots(links):
     return root
 
 
-def test_components_within_keys(spark):
+@pytest.mark.parametrize("at_once", [1_000_000, 20])
+def test_components_within_keys(spark, monkeypatch, at_once):
+    monkeypatch.setattr("tessera.operators.components.LINKS_AT_ONCE", at_once)
     rng = random.Random(4)
     graphs = {"path": [(i, i + 1) for i in range(100, 150)], "star": [(5, i) for i in range(50, 90)], "loop": [(3, 3)],
               "random": [(rng.randint(0, 60), rng.randint(0, 60)) for _ in range(45)]}
