@@ -24,8 +24,8 @@ from tessera.sources.scratch import write_scratch
 
 #: Different terms a task holds before it writes their counts.
 HELD_TERMS = 400_000
-#: Cells of the matrix of terms and sources that one task compares.
-CELLS = 2_000_000
+#: Terms whose shares are compared at once, between all sources of a language.
+BLOCK_TERMS = 1000
 #: Probabilities are whole numbers of parts in so many, each term counted PRIOR times more.
 PARTS, PRIOR = 1_000_000_000, 5
 
@@ -156,8 +156,7 @@ def source_divergence(
     )
     shares = counts.join(groups, ["lang", "source"]).withColumn("p", _probability(F.col("n")))
 
-    width = groups.groupBy("lang").agg((F.count("*") * F.max("kept")).alias("cells")).agg(F.max("cells")).first()[0] or 0
-    blocks = width // CELLS + 1
+    blocks = (groups.agg(F.max("kept")).first()[0] or 0) // BLOCK_TERMS + 1
     spread = groups.withColumn("block", F.explode(F.sequence(none, F.lit(blocks - 1).cast("long"))))
     apart = (
         shares.select("lang", F.pmod("digest", F.lit(blocks)).cast("long").alias("block"), "source", "digest", "p").groupBy("lang", "block")

@@ -2,7 +2,9 @@
 
 Lines are parsed like log messages by a tree of fixed depth: the first level
 is the number of words, the next ones are the leading words, with a wildcard
-for any word that holds a digit. Within a leaf, lines are compared word by
+for any word that holds a digit. Where more lines agree without them, one or all
+of the leading words become wildcards and the next word takes their place, so
+a name at the beginning does not hide a template. Within a leaf, lines are compared word by
 word. How common a word is says nothing alone: an author's name may be on
 thousands of pages. So a line's words are ranked by how many texts of the leaf
 have them at the same position, and the most common ones, as many as have to
@@ -37,7 +39,10 @@ def _text_key(text: Column) -> Column:
 
 
 def _parsed_lines(docs: DataFrame, text_col: str, leading: int) -> DataFrame:
-    """One row ``(key, at, n, leaf, line)`` per line with words; numbers in ``line`` are masked."""
+    """One row ``(key, at, n, leaves, line)`` per line with words; numbers in ``line`` are masked.
+
+    ``leaves`` are the places a line may take in the tree, those with fewer wildcards first.
+    """
     # The key is taken before the lines are exploded, or each line would hash its whole text again.
     texts = docs.where(F.col(text_col).isNotNull()).select(_text_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.btrim("line", F.lit(BREAKS)) != "")
@@ -45,18 +50,28 @@ def _parsed_lines(docs: DataFrame, text_col: str, leading: int) -> DataFrame:
     # Looking for a digit is far cheaper than the replacement, and most lines have none.
     masked = F.when(trimmed.rlike("[0-9]"), F.regexp_replace(trimmed, r"(?<!\S)[^\s\d]*+\d\S*+", WILDCARD)).otherwise(trimmed)
     tokens = lines.select("key", "at", masked.alias("line")).withColumn("t", F.split("line", WORD_BREAK))
-    return tokens.select("key", "at", F.size("t").alias("n"), F.xxhash64(F.size("t"), F.slice("t", 1, leading)).alias("leaf"), "line")
+    # Leading words in full, then with a wildcard for each one in turn, then for all; k is the number of the place.
+    alone = [[i for i in range(leading + 1) if i != gone] for gone in range(leading - 1, -1, -1)]
+    places = [list(range(leading)), *alone, [leading, leading + 1]]
+    leaves = [F.xxhash64(F.lit(k), F.size("t"), *[F.get("t", F.lit(i)) for i in place]) for k, place in enumerate(places)]
+    return tokens.select("key", "at", F.size("t").alias("n"), F.array(*leaves).alias("leaves"), "line")
 
 
 def _candidates(parsed: DataFrame, min_docs: int, min_words: int) -> DataFrame:
-    """Lines of common leaves: one row ``(key, line, leaf, n, words, at, rows)`` per distinct text and line."""
+    """Lines of common leaves: one row ``(key, line, leaf, n, words, at, rows)`` per distinct text and line.
+
+    Of the leaves a line may take, it goes to the one that most lines could share with it.
+    """
     long = parsed.where(F.col("n") >= min_words)
     # Written tables on both sides let Spark split a join where one leaf or line is very common.
-    leaves = write_scratch(long.groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf"), "common-leaves")
+    places = long.select("key", "at", "n", "line", F.posexplode("leaves").alias("place", "leaf"))
+    leaves = write_scratch(places.groupBy("leaf").count().where(F.col("count") >= min_docs), "common-leaves")
     hashes = F.transform(F.split("line", WORD_BREAK), lambda word: F.hash(word))
-    lines = long.join(leaves, "leaf").select("key", "at", "leaf", "n", hashes.alias("words")).withColumn("line", F.xxhash64("leaf", "words"))
+    lines = places.join(leaves, "leaf").select("key", "at", F.struct((-F.col("count")).alias("size"), "place", "leaf").alias("leaf"), "n", hashes.alias("words"))
     return write_scratch(
-        lines.groupBy("key", "line").agg(*[F.first(c).alias(c) for c in ("leaf", "n", "words")], F.collect_set("at").alias("at"), F.count("*").alias("rows")),
+        lines.withColumn("line", F.xxhash64("words")).groupBy("key", "line")
+        .agg(F.min("leaf").alias("leaf"), *[F.first(c).alias(c) for c in ("n", "words")], F.collect_set("at").alias("at"))
+        .select("key", "line", "leaf.leaf", "n", "words", "at", F.size("at").alias("rows")),
         "lines",
     )
 
@@ -138,7 +153,7 @@ def drop_recurring_lines(
     page have in common stays, for near-duplicate removal to judge, while
     boilerplate goes from every text, however little is left of it. A null
     text stays null, with 0 lines. Every row stays, repeated ones too, and no
-    column but the text changes.
+    column but the text changes; columns that have the new names are replaced.
     """
     parsed = write_scratch(_parsed_lines(docs, text_col, leading), "parsed-lines")
     candidates = _candidates(parsed, min_docs, min_words)
@@ -151,6 +166,7 @@ def drop_recurring_lines(
         .groupBy("key")
         .agg(F.collect_set("at").alias("drop"))
     )
+    kept = docs.drop("lines", "dropped_lines").columns
     whole = F.col("row")[text_col]
     lines = F.split(whole, "\n")
     rest = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("drop", i)), "\n")
@@ -160,7 +176,7 @@ def drop_recurring_lines(
         .join(drops, "key", "left")
         .withColumn("rest", F.when(F.col("drop").isNotNull(), rest))
         .select(
-            *[F.when(changed, F.col("rest")).otherwise(whole).alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns],
+            *[F.when(changed, F.col("rest")).otherwise(whole).alias(c) if c == text_col else F.col("row")[c].alias(c) for c in kept],
             F.coalesce(F.size(lines), F.lit(0)).alias("lines"),
             F.when(changed, F.size("drop")).otherwise(0).alias("dropped_lines"),
         )

@@ -151,13 +151,15 @@ def mix_sources(
     sizes count as 0. Documents without words add nothing and are taken once.
     Of equally long documents, those with smaller ids are repeated or kept
     first; rows that share an id are told apart by the hash of the whole row,
-    so reruns agree. An empty table gives an empty result.
+    so reruns agree. Columns that have the new names are replaced. An empty table
+    gives an empty result.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.col(size_col).cast("long"), F.lit(0).cast("long"))
     row_hash = F.xxhash64(*[c for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind])
+    kept = docs.drop("source_size", "target", "copies").columns
     keyed = docs.select(
-        F.struct("*").alias("row"), F.struct(F.col(source_col).alias("name")).alias("key"), size.alias("size"),
+        F.struct(*kept).alias("row"), F.struct(F.col(source_col).alias("name")).alias("key"), size.alias("size"),
         F.pmod(F.xxhash64(id_col), F.lit(PARTS)).alias("part"), F.col(id_col).alias("id"), row_hash.alias("tie"),
     )
     parts = keyed.groupBy("key", "size", "part").count().checkpoint()

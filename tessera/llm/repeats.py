@@ -157,7 +157,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, gram: int = 12,
     included. Adds ``kept`` (the words left, joined by single spaces),
     ``n_words``, ``n_removed`` and ``removed``, the maximal intervals
     ``(first, last)`` of removed words, counted from 0. All rows and columns
-    stay as they are. A null text has no words; texts shorter than a window
+    stay as they are, but columns that have the new names are replaced. A null text has no words; texts shorter than a window
     lose nothing. An empty table gives an empty result.
     """
 
@@ -180,11 +180,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, gram: int = 12,
             yield pd.DataFrame(out, columns=["kept", "n_words", "n_removed", "removed"])
 
     removal = F.pandas_udf(cut, "kept string, n_words long, n_removed long, removed array<struct<first:int,last:int>>")
-    keyed = docs.select(F.struct("*").alias("row"), *_key(F.col(text_col)))
+    others = [c for c in docs.drop("kept", "n_words", "n_removed", "removed").columns if c != text_col]
+    keyed = docs.select(F.struct(*others).alias("row"), F.col(text_col).alias("text"), *_key(F.col(text_col)))
     copies = keyed.groupBy("key", "key2").count()
     known = copies.join(repeated_windows(docs, window, gram, text_col), ["key", "key2"], "left").where("count > 1 or starts is not null")
     return (
         keyed.join(known, ["key", "key2"], "left")
-        .select("row", removal(F.col("row")[text_col], F.coalesce("count", F.lit(1)), "starts").alias("r"))
-        .select("row.*", "r.*")
+        .select("row", "text", removal(F.col("text"), F.coalesce("count", F.lit(1)), "starts").alias("r"))
+        .select(*[F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c in (text_col, *others)], "r.*")
     )

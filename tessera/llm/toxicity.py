@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 
 #: Labelled documents to learn from, at most; the model's only sample.
 MAX_EXAMPLES = 200_000
-#: Words and beginnings of the lexicon, at most, and how sure their log-odds must be in standard errors.
-MAX_TERMS = 20_000
+#: How sure the log-odds of the lexicon's words and beginnings must be, in standard errors.
 LEAST_Z = 3.0
 #: The prior: so much for every entry, and so many more dealt out by how common entries are.
 LEAST_PRIOR = 0.5
@@ -144,7 +143,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """Learn from documents with a label of 0 or 1; other labels and null ids are ignored.
 
     Of more than MAX_EXAMPLES labels, those whose ids hash lowest are used, so
-    the table sent to all tasks stays small. Without examples of both kinds,
+    the table sent to all tasks and the vocabulary of the lexicon stay small. Without examples of both kinds,
     every text gets the same probability.
     """
     chosen = (
@@ -152,7 +151,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         .select(F.col(id_col).alias("__id"), F.col(label_col).cast("int").alias("toxic"))
         .orderBy(F.xxhash64("__id"), "toxic").limit(MAX_EXAMPLES)
     )
-    examples = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("__id")).select(F.col(text_col).alias("text"), "toxic")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    examples = texts.join(F.broadcast(chosen), F.col("id") == F.col("__id")).select("text", "toxic")
     counts = (
         examples.mapInPandas(_count_words, "word string, clean long, toxic long")
         .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).checkpoint()
@@ -174,7 +174,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     error = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     terms = (
         entries.select("entry", odds.alias("gain"), (odds / error).alias("z"))
-        .where(F.col("z") >= LEAST_Z).orderBy(F.desc("z"), "entry").limit(MAX_TERMS).toPandas()
+        .where(F.col("z") >= LEAST_Z).toPandas()
     )
     lexicon = dict(zip(terms["entry"], terms["gain"].astype(float).round(1), strict=True))
 

@@ -49,7 +49,7 @@ def test_equals_plain_counting_even_if_digests_collide(spark, bits):
 
 
 def test_blocks_of_terms_add_up_and_an_empty_table_is_fine(spark, monkeypatch):
-    monkeypatch.setattr("tessera.llm.divergence.CELLS", 8)
+    monkeypatch.setattr("tessera.llm.divergence.BLOCK_TERMS", 2)
     data = rows(2, 100)
     docs = spark.createDataFrame(data, "text string, lang string, source string")
     assert sorted(tuple(r) for r in source_divergence(docs, min_docs=5).collect()) == plain_divergence(data, 5, 50)

@@ -16,7 +16,10 @@ def test_stages_over_odd_rows(spark, scratch):
     # Made-up texts: every seventh is toxic by one made-up word, every third ends in the same line.
     rows = [(i, prose(40) + (" vilewort" * 3 if i % 7 == 0 else "") + ("\n" + prose(40) + "\nprinted with the demo version" if i % 3 == 0 else ""), "en", f"s{i % 4}") for i in range(300)]
     rows += [(1000 + i, rows[1][1], None, "s1") for i in range(20)] + [(2000, None, None, None), (2001, "", "en", None), (2001, "", "en", None), (None, prose(50), "en", "s2")]
-    docs = spark.createDataFrame([(*r, len(r[1] or "")) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    # The last columns have names that the stages use for their own.
+    own = ["toxic", "lines", "size", "copies", "target", "print", "key", "row"]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} int" for c in own)
+    docs = spark.createDataFrame([(*r, len(r[1] or ""), *range(len(own))) for r in rows], schema)
     labels = spark.createDataFrame([(i, 1, int(i % 7 == 0)) for i in range(300)] + [(5000, None, None)], "doc_id long, quality int, toxic int")
     folder = f"{scratch}/pipeline-tables"
     docs.write.parquet(f"{folder}/documents.parquet")

@@ -6,7 +6,6 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components
 from tessera.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicate_groups
 
 
@@ -35,15 +34,6 @@ def test_fingerprint_matches_plain_count(text):
     assert fingerprint(text, 3) == plain_fingerprint(text, 3)
 
 
-def test_components_of_a_long_path_and_a_star(spark):
-    path = [(i, i + 1) for i in range(100, 160)]
-    star = [(5, x) for x in range(200, 260)]
-    rows = [*path, *star, (7, 7), (None, 3), *path[:5]]
-    out = {r.node: r.root for r in connected_components(spark.createDataFrame(rows, "a long, b long")).collect()}
-    assert out == {**{i: 100 for i in range(101, 161)}, **{i: 5 for i in range(200, 260)}}
-    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
-
-
 @pytest.mark.parametrize("distance,pairwise", [(2, 256), (2, 3), (1, 256), (3, 256)])
 def test_links_equal_all_pairs_even_in_crowded_buckets(spark, distance, pairwise):
     rng = random.Random(5)

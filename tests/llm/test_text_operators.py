@@ -111,6 +111,24 @@ def test_frequent_values_of_a_variable_field_do_not_split_a_template(spark):
     assert found == {i: letters(i, 40) for i in range(len(daily + weekly))}
 
 
+def test_names_at_the_beginning_do_not_hide_a_template(spark):
+    # Made-up bylines: most authors are on one page, two are on many.
+    names = [a + b for a in "abcdefgh" for b in "ijklmnop"] + ["mary"] * 15 + ["paul"] * 9
+    lines = [f"By {name} staff writer for the daily news desk in town" for name in names] + [f"{name} wrote this for the weekly paper" for name in names[:64]]
+    rows = [(i, f"{letters(i, 60)}\n{line}") for i, line in enumerate(lines)]
+    found = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: letters(i, 60) for i in range(len(lines))}
+
+
+def test_columns_with_the_new_names_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "one two", "a", "b", 5, 6, 7, 8, 9, 3)], "doc_id long, text string, source string, target string, copies int, lines int, dropped_lines int, kept int, n_words int, size int")
+    assert drop_recurring_lines(docs).columns == ["doc_id", "text", "source", "target", "copies", "kept", "n_words", "size", "lines", "dropped_lines"]
+    assert mix_sources(docs).columns == ["doc_id", "text", "source", "lines", "dropped_lines", "kept", "n_words", "size", "source_size", "target", "copies"]
+    out = remove_repeated_passages(docs)
+    assert out.columns == ["doc_id", "text", "source", "target", "copies", "lines", "dropped_lines", "size", "kept", "n_words", "n_removed", "removed"]
+    assert out.first().text == out.first().kept == "one two"
+
+
 def test_long_lines_may_differ_in_words_far_apart(spark):
     # A made-up notice of 24 words; its 3 names are far apart.
     notice = "This page was written by {} for the readers of our site and checked by {} before it went to {} for last reading"
