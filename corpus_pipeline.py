@@ -28,9 +28,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines whose template many of them share."""
-    cleaned = line_templates.drop_recurring_lines(docs)
-    n_chars = F.coalesce(F.length("text").cast("long"), F.col("n_chars"))
-    return cleaned.withColumn("n_chars", n_chars).select(docs.columns)
+    cleaned = line_templates.drop_recurring_lines(docs.select(F.struct("*").alias("row"), "text"))
+    changed = {"text": F.col("text"), "n_chars": F.coalesce(F.length("text").cast("long"), F.col("row.n_chars"))}
+    return cleaned.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
