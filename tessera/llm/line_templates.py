@@ -160,11 +160,13 @@ def drop_recurring_lines(
     recurring = _recurring_lines(candidates, min_docs, similarity)
     if recurring:
         recurring = _without_copied_lines(parsed, candidates, recurring, min_docs, copied)
-    drops = (
+    # Written, so Spark can split the join where a text has very many copies.
+    drops = write_scratch(
         (candidates.join(recurring, "line") if recurring else candidates.limit(0))
         .select("key", F.explode("at").alias("at"))
         .groupBy("key")
-        .agg(F.collect_set("at").alias("drop"))
+        .agg(F.collect_set("at").alias("drop")),
+        "dropped-lines",
     )
     kept = docs.drop("lines", "dropped_lines").columns
     whole = F.col("row")[text_col]

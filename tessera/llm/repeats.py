@@ -183,7 +183,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, gram: int = 12,
     others = [c for c in docs.drop("kept", "n_words", "n_removed", "removed").columns if c != text_col]
     keyed = docs.select(F.struct(*others).alias("row"), F.col(text_col).alias("text"), *_key(F.col(text_col)))
     copies = keyed.groupBy("key", "key2").count()
-    known = copies.join(repeated_windows(docs, window, gram, text_col), ["key", "key2"], "left").where("count > 1 or starts is not null")
+    # Written, so Spark can split the join where a text has very many copies.
+    known = _written(
+        docs.sparkSession,
+        copies.join(repeated_windows(docs, window, gram, text_col), ["key", "key2"], "left").where("count > 1 or starts is not null"),
+        "repeated-starts",
+    )
     return (
         keyed.join(known, ["key", "key2"], "left")
         .select("row", "text", removal(F.col("text"), F.coalesce("count", F.lit(1)), "starts").alias("r"))
