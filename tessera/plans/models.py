@@ -12,17 +12,22 @@ the embedding width or the number of feature values.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.time import utc_date
 from tessera.operators import blocks as B
 from tessera.operators import cells as C
 from tessera.operators import clicks as K
 from tessera.operators.iterative import dominant_eigenpair, pagerank, top_gram_eigenvalues
+from tessera.sources.scratch import write_scratch
 from tessera.sources.tables import TableSet
 
 
@@ -121,27 +126,28 @@ def _category_token(column: str, tag: str):
     return F.when(F.col(column).isNull(), F.lit(f"{tag}-")).otherwise(F.concat(F.lit(f"{tag}+"), F.col(column).cast("string")))
 
 
-def ctr_logistic_model(spark: SparkSession, tables_dir: str, max_iter: int = 500) -> DataFrame:
-    """Regularised logistic model of the click probability from referrer and ad.
+def _token_counts(labelled: DataFrame, *keys: str) -> DataFrame:
+    """Clicked (``pos``) and ``all`` impressions per pair of referrer and ad token, and ``keys``."""
+    return (
+        labelled.groupBy(*keys, "referrer", "ad_id")
+        .agg(F.sum("clicked").cast("double").alias("pos"), F.count(F.lit(1)).cast("double").alias("all"))
+        .select(*keys, _category_token("referrer", "r").alias("ref_tok"), _category_token("ad_id", "a").alias("ad_tok"), "pos", "all")
+    )
+
+
+def fit_click_model(pairs: DataFrame, max_iter: int = 500) -> tuple[float, DataFrame]:
+    """The intercept and a table ``token, weight`` from at least one impression of :func:`_token_counts`.
 
-    Distinct impressions are first reduced to clicked and unclicked counts
-    per (referrer, ad) pair, which gives the same likelihood with far fewer
-    rows. Spark ML fits the model by L-BFGS with the penalty
+    Impressions are reduced to counts per pair, which gives the same likelihood
+    with far fewer rows. Spark ML fits the model by L-BFGS with the penalty
     ``0.5 * (|u|^2 + |w|^2)`` on the summed log-loss (``regParam = 1/N`` on
-    the mean loss); the intercept is not penalised.
+    the mean loss); the intercept is not penalised. A model that has not
+    settled after ``max_iter`` steps raises an error.
     """
-    t = TableSet(spark, tables_dir)
-    labelled = K.label_impressions(t.impressions, t.click_log)
-    pairs = labelled.groupBy("referrer", "ad_id").agg(
-        F.sum("clicked").cast("double").alias("pos"), F.count(F.lit(1)).cast("double").alias("all")
-    )
-    pairs = pairs.withColumn("ref_tok", _category_token("referrer", "r")).withColumn("ad_tok", _category_token("ad_id", "a"))
     rows = pairs.select("ref_tok", "ad_tok", F.lit(1.0).alias("label"), F.col("pos").alias("weight")).unionByName(
         pairs.select("ref_tok", "ad_tok", F.lit(0.0).alias("label"), (F.col("all") - F.col("pos")).alias("weight"))
     ).where(F.col("weight") > 0)
     n = rows.agg(F.sum("weight").alias("n")).first()["n"]
-    if not n:
-        return spark.createDataFrame([], "kind string, feature_value string, weight double")
     stages = [
         StringIndexer(inputCol="ref_tok", outputCol="ref_idx", stringOrderType="alphabetAsc"),
         StringIndexer(inputCol="ad_tok", outputCol="ad_idx", stringOrderType="alphabetAsc"),
@@ -160,13 +166,69 @@ def ctr_logistic_model(spark: SparkSession, tables_dir: str, max_iter: int = 500
         ),
     ]
     model = Pipeline(stages=stages).fit(rows)
-    ref_labels = model.stages[0].labels
-    ad_labels = model.stages[1].labels
-    lr = model.stages[-1]
-    coef = lr.coefficients.toArray()
-    out = [("intercept", None, float(lr.intercept))]
-    for k, tok in enumerate(ref_labels):
-        out.append(("referrer", None if tok == "r-" else tok[2:], float(coef[k])))
-    for k, tok in enumerate(ad_labels):
-        out.append(("ad_id", None if tok == "a-" else tok[2:], float(coef[len(ref_labels) + k])))
-    return spark.createDataFrame(out, "kind string, feature_value string, weight double")
+    referrers, ads, regression = model.stages[0], model.stages[1], model.stages[-1]
+    if regression.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the click model did not settle in {max_iter} steps")
+    coefficients = regression.coefficients.toArray()
+
+    def weights(indexer, index: str, token: str, first: int) -> DataFrame:
+        own = coefficients[first : first + len(indexer.labels)]
+        look_up = F.pandas_udf(lambda at: pd.Series(own[at.to_numpy(np.int64)]), "double")
+        return indexer.transform(pairs.select(token).distinct()).select(F.col(token).alias("token"), look_up(index).alias("weight"))
+
+    both = weights(referrers, "ref_idx", "ref_tok", 0).unionAll(weights(ads, "ad_idx", "ad_tok", len(referrers.labels)))
+    return float(regression.intercept), write_scratch(both, "click-weights")
+
+
+def ctr_logistic_model(spark: SparkSession, tables_dir: str, max_iter: int = 500) -> DataFrame:
+    """Regularised logistic model of the click probability from referrer and ad: ``kind, feature_value, weight``."""
+    t = TableSet(spark, tables_dir)
+    pairs = write_scratch(_token_counts(K.label_impressions(t.impressions, t.click_log)), "click-counts")
+    schema = "kind string, feature_value string, weight double"
+    if pairs.isEmpty():
+        return spark.createDataFrame([], schema)
+    intercept, weights = fit_click_model(pairs, max_iter)
+    kind = F.when(F.left("token", F.lit(1)) == "r", "referrer").otherwise("ad_id")
+    value = F.when(F.substring("token", 2, 1) == "+", F.expr("substring(token, 3)"))
+    return spark.createDataFrame([("intercept", None, intercept)], schema).unionAll(weights.select(kind, value, "weight"))
+
+
+def ctr_model_backtest(spark: SparkSession, tables_dir: str, test_days: int = 7) -> DataFrame:
+    """Fit the click model on all but the last days and see how well it foretells those.
+
+    Per day: impressions, clicks, the clicks that the model expects, and its
+    mean log-loss beside that of always guessing the earlier click rate.
+    Categories that the model has not seen weigh nothing. Without earlier
+    impressions of both kinds there are no rows.
+    """
+    t = TableSet(spark, tables_dir)
+    daily = write_scratch(
+        _token_counts(K.label_impressions(t.impressions, t.click_log).withColumn("day", utc_date("ts")), "day"), "daily-counts"
+    )
+    first_test_day = F.lit(daily.agg(F.date_sub(F.max("day"), test_days - 1)).first()[0])
+    earlier = daily.where(F.col("day") < first_test_day).groupBy("ref_tok", "ad_tok").agg(*[F.sum(c).alias(c) for c in ("pos", "all")])
+    earlier = write_scratch(earlier, "training-counts")
+    seen = earlier.agg(F.sum("pos").alias("pos"), F.sum("all").alias("all")).first()
+    if not seen["pos"] or seen["pos"] == seen["all"]:
+        return spark.createDataFrame([], "day date, impressions long, clicks long, expected_clicks double, log_loss double, base_log_loss double")
+    intercept, weights = fit_click_model(earlier)
+
+    def weight_of(token: str, name: str) -> DataFrame:
+        return weights.select(F.col("token").alias(token), F.col("weight").alias(name))
+
+    score = F.lit(intercept) + F.coalesce("u", F.lit(0.0)) + F.coalesce("w", F.lit(0.0))
+    later = (
+        daily.where(F.col("day") >= first_test_day)
+        .join(weight_of("ref_tok", "u"), "ref_tok", "left").join(weight_of("ad_tok", "w"), "ad_tok", "left").withColumn("s", score)
+    )
+    missed = F.col("all") - F.col("pos")
+    rate = seen["pos"] / seen["all"]
+    loss = F.col("pos") * F.log1p(F.exp(-F.col("s"))) + missed * F.log1p(F.exp("s"))
+    base = -(F.col("pos") * math.log(rate) + missed * math.log1p(-rate))
+    return later.groupBy("day").agg(
+        F.sum("all").cast("long").alias("impressions"),
+        F.sum("pos").cast("long").alias("clicks"),
+        F.sum(F.col("all") / (1 + F.exp(-F.col("s")))).alias("expected_clicks"),
+        (F.sum(loss) / F.sum("all")).alias("log_loss"),
+        (F.sum(base) / F.sum("all")).alias("base_log_loss"),
+    )

@@ -192,3 +192,35 @@ def test_logistic_model_matches_newton(spark, scratch, tmp_path_factory):
     for row in got:
         w = want[(row["kind"], row["feature_value"])]
         assert abs(row["weight"] - w) <= max(1e-6, 1e-4 * abs(w))
+
+
+def test_backtest_scores_later_days_with_the_earlier_model(spark, tmp_path_factory):
+    # Made-up logs of ten days; ad 9 is new in the last week, and clicks of that week are changed once.
+    rng = np.random.default_rng(4)
+    start = datetime.datetime(2026, 3, 2, 12)
+    rows = []
+    for k in range(900):
+        day = k % 10
+        r, a = [None, "a", "b"][rng.integers(0, 3)], [None, 1, 2, 9][rng.integers(0, 4 if day > 2 else 3)]
+        rows.append((k, start + datetime.timedelta(days=day), r, a, bool(rng.random() < 0.2 + 0.3 * (r == "a"))))
+    train = [r for r in rows if r[1] < start + datetime.timedelta(days=3)]
+    model = _logistic_newton([r[2] for r in train], [r[3] for r in train], np.array([float(r[4]) for r in train]))
+    base = sum(r[4] for r in train) / len(train)
+    expected = []
+    for flipped in (False, True):
+        folder = str(tmp_path_factory.mktemp("backtest"))
+        clicked = [r[4] if r in train else r[4] != flipped for r in rows]
+        spark.createDataFrame([(k, t, t, r, a) for k, t, r, a, _ in rows], IMP_SCHEMA).write.parquet(f"{folder}/impressions.parquet")
+        spark.createDataFrame([(5000 + r[0], r[0], r[1], r[1]) for r, c in zip(rows, clicked) if c], CLICK_SCHEMA).write.parquet(f"{folder}/click_log.parquet")
+        got = sorted(models.ctr_model_backtest(spark, folder).collect())
+        assert len(got) == 7
+        for day, found in enumerate(got, 3):
+            part = [(r, c) for r, c in zip(rows, clicked) if r[1] == start + datetime.timedelta(days=day)]
+            weight = lambda r: model["intercept", None] + model["referrer", r[2]] + model.get(("ad_id", None if r[3] is None else str(r[3])), 0.0)
+            p = np.array([1 / (1 + np.exp(-weight(r))) for r, _ in part])
+            c = np.array([c for _, c in part])
+            loss = lambda q: -np.mean(np.where(c, np.log(q), np.log(1 - q)))
+            assert (found.impressions, found.clicks) == (len(part), c.sum())
+            assert [found.expected_clicks, found.log_loss, found.base_log_loss] == pytest.approx([p.sum(), loss(p), loss(np.full(len(p), base))], rel=1e-4)
+        expected.append([r.expected_clicks for r in got])
+    assert expected[0] == pytest.approx(expected[1], rel=1e-12)
