@@ -16,6 +16,7 @@ from tessera.functions.hashing import uniform_from_text
 from tessera.operators import cells as C
 from tessera.operators.components import connected_components
 from tessera.operators.ordinal import rank_within
+from tessera.operators.triangles import triangles
 from tessera.sources.scratch import write_scratch
 from tessera.sources.tables import TableSet
 from tessera.sources.writers import write_table, write_text_lines
@@ -285,3 +286,15 @@ def independent_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = write_scratch(nodes.where("node % 2 = 0").groupBy("matrix", "root").agg((F.min("node") / 2).cast("long").alias("block")), "first-rows")
     axis = F.when(F.col("node") % 2 == 0, "row").otherwise("col")
     return nodes.join(first, ["matrix", "root"]).select("matrix", axis.alias("axis"), F.floor(F.col("node") / 2).alias("idx"), "block")
+
+
+def link_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbours and triangles of every node of the link matrices named ``sq/...``.
+
+    ``clustering`` is the share of its pairs of neighbours that are neighbours
+    themselves, null for a node with a single one.
+    """
+    cells, info = _inputs(spark, tables_dir)
+    links = C.valid_cells(cells, info).where(F.col("matrix").startswith("sq/"))
+    pairs = F.col("neighbors") * (F.col("neighbors") - 1)
+    return triangles(links, "i", "j", ["matrix"]).withColumn("clustering", F.try_divide(2.0 * F.col("triangles"), pairs.cast("double")))
