@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.hashing import uniform_from_text
 from tessera.operators import cells as C
 from tessera.operators.components import connected_components
+from tessera.operators.linear_systems import TILE, solve_systems
 from tessera.operators.ordinal import rank_within
 from tessera.operators.triangles import triangles
 from tessera.sources.scratch import write_scratch
@@ -298,3 +299,29 @@ def link_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
     links = C.valid_cells(cells, info).where(F.col("matrix").startswith("sq/"))
     pairs = F.col("neighbors") * (F.col("neighbors") - 1)
     return triangles(links, "i", "j", ["matrix"]).withColumn("clustering", F.try_divide(2.0 * F.col("triangles"), pairs.cast("double")))
+
+
+def sparse_least_squares(spark: SparkSession, tables_dir: str, ridge: float = 1.0, tile: int = TILE) -> DataFrame:
+    """The weights on the rows of ``g/b`` whose sum comes closest to ``g/x``, per group and row ``t``.
+
+    The squared length of the weights, times ``ridge``, is added to the squared
+    error. The weights are ``B y`` with ``(B^T B + ridge * I) y = x``, a system
+    with one unknown per column, of which there are fewer than rows.
+    """
+    cells, info = _inputs(spark, tables_dir)
+    groups = _vector_groups(info)
+    named = C.compact_cells(C.valid_cells(cells, info).where(F.col("matrix").endswith("/b") | F.col("matrix").endswith("/x")))
+    operands = write_scratch(named.select("matrix", "i", "j", "v"), "least-squares")
+    b, x = (C.group_operand(operands, role).join(groups, "group_name", "left_semi") for role in ("b", "x"))
+    shapes = info.where(F.col("matrix").endswith("/b")).select(C.split_name()[0].alias("group_name"), "n_rows", "n_cols").join(groups, "group_name", "left_semi")
+    sizes = write_scratch(shapes.select(F.col("group_name").alias("system"), F.col("n_cols").alias("n"), "n_rows"), "system-sizes")
+
+    gram = C.gram_cells(b, ["group_name"]).select(F.col("group_name").alias("system"), F.col("p").alias("i"), F.col("q").alias("j"), "v")
+    index = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("i")
+    diagonal = sizes.where("n > 0").select("system", index).select("system", "i", F.col("i").alias("j"), F.lit(ridge).alias("v"))
+    right = x.where("j = 0").select(F.col("group_name").alias("system"), "i", "v")
+    y = solve_systems(gram.unionByName(diagonal), right, sizes, tile).withColumnRenamed("system", "group_name")
+    every = sizes.where("n_rows > 0").select(F.col("system").alias("group_name"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_rows") - 1)).alias("i"))
+    return every.join(C.matvec_cells(b, y, ["group_name"]), ["group_name", "i"], "left").select(
+        "group_name", F.col("i").alias("t"), F.coalesce("v", F.lit(0.0)).alias("weight")
+    )
