@@ -5,7 +5,9 @@
   impressions or clicks (a click can change the day of its impression) and
   replaces exactly those day partitions of the target table (dynamic
   partition overwrite). A rerun recomputes the same days from the same
-  input and writes the same rows, so nothing is ever counted twice.
+  input and writes the same rows, so nothing is ever counted twice. How far
+  each log has been merged is kept beside the target, where the next run
+  goes on.
 * :func:`cell_store_merge` -- a compacted cell table that absorbs batches of
   new cell rows. Each batch is checked, its invalid rows quarantined, and a
   new version of the store is written under the batch id; merging a batch id
@@ -15,16 +17,17 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.time import utc_date
 from tessera.operators import cells as C
 from tessera.operators import clicks as K
-from tessera.sources.scratch import new_location
+from tessera.sources.scratch import new_location, write_scratch
 from tessera.sources.tables import TableSet
-from tessera.streaming.io import latest_snapshot, read_batches, write_batch
+from tessera.streaming.io import latest_snapshot, read_batches, read_if_written, write_batch
 
 
 def _arrived(df: DataFrame, since, until) -> DataFrame:
@@ -46,6 +49,12 @@ def daily_rates(impressions: DataFrame, clicks: DataFrame, days: DataFrame | Non
     )
 
 
+def _merged_until(spark: SparkSession, target: str) -> dict[str, datetime | None]:
+    """The latest arrival in each log that the target table has taken in, None if none."""
+    merged = read_if_written(spark, f"{target}.merged")
+    return {log: None if merged is None else merged.agg(F.max(log)).first()[0] for log in ("impressions", "clicks")}
+
+
 def upsert_daily_ctr(
     spark: SparkSession,
     impressions: DataFrame,
@@ -56,18 +65,25 @@ def upsert_daily_ctr(
 ) -> None:
     """Merge input logged in ``(since, until]`` into the day-partitioned ``target`` table.
 
-    Rates use every impression and click logged up to ``until``; only days
-    touched by rows logged after ``since`` are rewritten.
+    Without ``since``, each log goes on at the latest arrival merged before,
+    whose rows are merged again in case some of them came later. Rates use
+    every impression and click logged up to ``until``; only days touched by
+    newer rows are rewritten. Progress is stored after the rates, so a run that
+    stops in between is repeated by the next one, with the same result.
     """
+    merged = _merged_until(spark, target)
+    after = {log: since if since is not None else last and last - timedelta(microseconds=1) for log, last in merged.items()}
     imps_now = _arrived(impressions, None, until)
     clicks_now = _arrived(clicks, None, until)
-    new_imps = _arrived(impressions, since, until)
-    new_clicks = _arrived(clicks, since, until).where(F.col("impression_id").isNotNull())
+    new_imps = _arrived(impressions, after["impressions"], until)
+    new_clicks = _arrived(clicks, after["clicks"], until).where(F.col("impression_id").isNotNull())
     touched = new_imps.select(utc_date("ts").alias("day")).unionByName(
         new_clicks.select("impression_id")
         .join(imps_now.select("impression_id", "ts"), "impression_id")
         .select(utc_date("ts").alias("day"))
     ).distinct()
+    # Read before the rates are written: rows that arrive meanwhile belong to the next run.
+    seen = write_scratch(imps_now.agg(F.max("logged_at").alias("impressions")).join(clicks_now.agg(F.max("logged_at").alias("clicks"))), "seen")
     rates = daily_rates(imps_now, clicks_now, touched)
     (
         rates.write.mode("overwrite")
@@ -75,26 +91,24 @@ def upsert_daily_ctr(
         .partitionBy("day")
         .parquet(target)
     )
+    seen.write.mode("append").parquet(f"{target}.merged")
 
 
 def read_daily_ctr(spark: SparkSession, target: str) -> DataFrame:
-    t = spark.read.parquet(target)
-    return t.select(F.col("day").cast("date").alias("day"), "referrer", "ad_id", "impressions", "clicks", "rate")
+    rates = read_if_written(spark, target)
+    if rates is None:
+        return spark.createDataFrame([], "day date, referrer string, ad_id long, impressions long, clicks long, rate double")
+    return rates.select(F.col("day").cast("date").alias("day"), "referrer", "ad_id", "impressions", "clicks", "rate")
 
 
 def daily_ctr_upsert(
     spark: SparkSession, tables_dir: str, target: str | None = None, since=None, until=None
 ) -> DataFrame:
-    """Merge the logs into a daily rate table and return the table's content."""
+    """Merge what is new in the logs into a daily rate table and return the table's content."""
     t = TableSet(spark, tables_dir)
-    path = target or new_location(spark, "daily-ctr")
+    path = (target or new_location(spark, "daily-ctr")).rstrip("/")
     upsert_daily_ctr(spark, t.impressions, t.click_log, path, since=since, until=until)
-    try:
-        return read_daily_ctr(spark, path)
-    except AnalysisException:
-        return spark.createDataFrame(
-            [], "day date, referrer string, ad_id long, impressions long, clicks long, rate double"
-        )
+    return read_daily_ctr(spark, path)
 
 
 def _merged_batches(spark: SparkSession, store: str) -> set:

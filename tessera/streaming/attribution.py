@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.time import seconds_between, utc_hour
+from tessera.functions.time import seconds_between
 from tessera.operators.clicks import is_late
 from tessera.streaming.io import (
     latest_snapshot,
@@ -124,13 +124,10 @@ def _with_rate(df: DataFrame, keys) -> DataFrame:
     )
 
 
-def _rate_handler(keys_of):
-    def handle(df: DataFrame, batch_id: int, out: str) -> None:
-        counts = df.select(*keys_of(), "impressions", "clicks")
-        keys = counts.columns[:-2]
-        merge_snapshot(df.sparkSession, f"{out}/rates", batch_id, _rates(counts, keys), lambda rows: _rates(rows, keys))
-
-    return handle
+def _rate_handler(df: DataFrame, batch_id: int, out: str) -> None:
+    keys = ["referrer", "ad_id"]
+    counts = df.select(*keys, "impressions", "clicks")
+    merge_snapshot(df.sparkSession, f"{out}/rates", batch_id, _rates(counts, keys), lambda rows: _rates(rows, keys))
 
 
 def ctr_stream(
@@ -144,7 +141,7 @@ def ctr_stream(
     clicks counted only within one minute before to one hour after their impression."""
     out = _run(
         spark, rate_deltas(spark, tables_dir, max_files_per_trigger), "ctr-stream", out_dir, checkpoint,
-        _rate_handler(lambda: [F.col("referrer"), F.col("ad_id")]),
+        _rate_handler,
     )
     snap = latest_snapshot(spark, f"{out}/rates")
     if snap is None:
@@ -152,24 +149,6 @@ def ctr_stream(
     return _with_rate(snap, ["referrer", "ad_id"])
 
 
-def hourly_ctr_windows(
-    spark: SparkSession,
-    tables_dir: str,
-    out_dir: str | None = None,
-    checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Click-through rate per UTC hour of serving time and referrer, from the streamed logs."""
-    out = _run(
-        spark, rate_deltas(spark, tables_dir, max_files_per_trigger), "hourly-ctr", out_dir, checkpoint,
-        _rate_handler(lambda: [utc_hour("impression_ts").alias("window_start"), F.col("referrer")]),
-    )
-    snap = latest_snapshot(spark, f"{out}/rates")
-    if snap is None:
-        return spark.createDataFrame([], "window_start timestamp, referrer string, impressions long, clicks long, rate double")
-    return _with_rate(snap, ["window_start", "referrer"])
-
-
 def _attributed_handler(df: DataFrame, batch_id: int, out: str) -> None:
     write_batch(df, f"{out}/attributed", batch_id)
 

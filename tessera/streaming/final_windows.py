@@ -88,3 +88,23 @@ def closed_hourly_windows(
     closed = _closed_before(known)
     open_ = _rates(known.where("window_start is not null").where(F.lit(True) if closed is None else F.unix_micros("window_start") > closed), final=False)
     return open_ if final is None else final.drop("batch_id").unionByName(open_)
+
+
+def hourly_ctr_windows(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Click-through rate of every UTC hour of serving time and referrer so far.
+
+    Windows are published to ``<out_dir>/final`` as by :func:`closed_hourly_windows`.
+    The result adds up all increments, so it also has rows from files that were
+    read out of order, after their windows had become final.
+    """
+    out, progress = locations(spark, "hourly-windows", out_dir, checkpoint)
+    closed_hourly_windows(spark, tables_dir, out, progress, max_files_per_trigger)
+    known = read_batches(spark, f"{out}/increments")
+    rates = spark.createDataFrame([], RATES) if known is None else _rates(known.where("window_start is not null"), final=False)
+    return rates.drop("is_final")

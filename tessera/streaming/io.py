@@ -53,13 +53,20 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table that may not exist yet, or have no rows: None in both cases. Other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """All rows written by :func:`write_batch` (optionally of batches before one id)."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    if before is not None:
+    df = read_if_written(spark, path)
+    if df is not None and before is not None:
         df = df.where(F.col("batch_id") < before)
     return df
 

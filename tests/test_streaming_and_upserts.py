@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from oracle import assert_match, duck, sql_text
 from tessera.operators.compare import compare_results
 from tessera.plans import cells, upserts
-from tessera.streaming import attribution, incremental
+from tessera.streaming import attribution, final_windows, incremental
 
 
 def _arrival_folder(spark, source_dir, target_dir, tables, parts):
@@ -57,7 +57,7 @@ def arrivals(spark, sf001, tmp_path_factory):
     [
         (attribution.ctr_stream, ["referrer", "ad_id"]),
         (attribution.attributed_clicks_stream, ["click_id"]),
-        (attribution.hourly_ctr_windows, ["window_start", "referrer"]),
+        (final_windows.hourly_ctr_windows, ["window_start", "referrer"]),
         (incremental.dot_product_stream, ["dataset"]),
         (incremental.impression_dedup_stream, ["impression_id"]),
         (incremental.sparse_product_stream, ["group_name", "i", "j"]),
@@ -112,6 +112,19 @@ def test_daily_upsert_in_arrival_steps_equals_one_shot(spark, sf001, tmp_path):
     assert_match(got, duck(sf001, sql_text("daily_ctr_upsert")), ["day", "referrer", "ad_id"])
 
 
+def test_daily_upsert_goes_on_where_it_ended(spark, sf001, tmp_path):
+    target, days = str(tmp_path / "daily"), {}
+    log = spark.read.parquet(os.path.join(sf001, "impressions.parquet"))
+    cuts = log.select(F.expr("percentile_approx(logged_at, array(0.3, 0.8, 0.98))").alias("m")).first()["m"]
+    for until in [*cuts, None, None]:
+        upserts.daily_ctr_upsert(spark, sf001, target=target, until=until)
+        written = {d: sorted(os.listdir(os.path.join(target, d))) for d in os.listdir(target) if d.startswith("day=")}
+        changed, days = sum(days.get(d) != files for d, files in written.items()), written
+    assert changed < len(days) / 2
+    got = upserts.read_daily_ctr(spark, target).toPandas()
+    assert_match(got, duck(sf001, sql_text("daily_ctr_upsert")), ["day", "referrer", "ad_id"])
+
+
 def test_cell_store_batches_and_repeats(spark, sf001, tmp_path):
     all_cells = spark.read.parquet(os.path.join(sf001, "matrix_cells.parquet"))
     info = spark.read.parquet(os.path.join(sf001, "matrix_info.parquet"))
