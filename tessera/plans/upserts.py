@@ -83,7 +83,8 @@ def upsert_daily_ctr(
         .select(utc_date("ts").alias("day"))
     ).distinct()
     # Read before the rates are written: rows that arrive meanwhile belong to the next run.
-    seen = write_scratch(imps_now.agg(F.max("logged_at").alias("impressions")).join(clicks_now.agg(F.max("logged_at").alias("clicks"))), "seen")
+    latest = [log.agg(F.max("logged_at").alias(name)) for name, log in (("impressions", imps_now), ("clicks", clicks_now))]
+    seen = write_scratch(latest[0].unionByName(latest[1], allowMissingColumns=True), "merged-until")
     rates = daily_rates(imps_now, clicks_now, touched)
     (
         rates.write.mode("overwrite")
