@@ -15,7 +15,8 @@ from tessera.functions.referrer import referrer_host
 from tessera.functions.text import split_fields
 from tessera.functions.time import seconds_between, utc_date
 from tessera.operators import clicks as K
-from tessera.operators.cells import matmul_cells
+from tessera.operators.best_products import best_products
+from tessera.operators.cells import transpose
 from tessera.operators.lines import distinct_lines
 from tessera.sources.scratch import write_scratch
 from tessera.sources.tables import TableSet
@@ -283,13 +284,17 @@ def events_view_click_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.click_rates(labelled, ["referrer", "ad_id"]).select("referrer", "ad_id", "impressions", "clicks", "rate")
 
 
+#: No rounding of a similarity is a larger share of it.
+ROUNDING = 1e-12
+
+
 def similar_ads(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """For every clicked ad, the ``k`` ads whose clicks are spread most alike over referrers.
 
     The inner products of all ads' click counts are the matrix of clicks by
-    referrer times its transpose. Ads are ranked by squared inner product over
-    squared length, whose whole part and remainder are exact, so equally
-    similar ads are ties and go by their ids.
+    referrer times its transpose, of which only the best entries are kept. Ads
+    are ranked by squared inner product over squared length, whose whole part and
+    remainder are exact, so equally similar ads are ties and go by their ids.
     """
     impressions, clicks = _logs(spark, tables_dir)
     counts = write_scratch(
@@ -297,13 +302,19 @@ def similar_ads(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
         .groupBy("ad_id", "referrer").agg(F.count("*").alias("v")),
         "clicks-by-ad",
     )
-    ads = counts.select(F.col("ad_id").alias("i"), F.col("referrer").alias("j"), "v")
-    products = matmul_cells(ads, ads.select(F.col("j").alias("i"), F.col("i").alias("j"), "v"))
     lengths = write_scratch(counts.groupBy("ad_id").agg(F.sum(F.col("v") * F.col("v")).alias("length")), "ad-lengths")
+    referrers = write_scratch(counts.select("referrer").distinct().withColumn("j", F.monotonically_increasing_id()), "referrers")
+    ads = write_scratch(
+        counts.join(referrers, "referrer").join(lengths, "ad_id")
+        .select(F.col("ad_id").alias("i"), "j", "v", (1 / F.sqrt(F.col("length").cast("double"))).alias("scale")),
+        "ad-clicks",
+    )
+    itself = lengths.select(F.col("ad_id").alias("i"), F.col("ad_id").alias("j"))
+    best_ads = best_products(ads, transpose(ads.select("i", "j", "v")), itself, k, ROUNDING)
+    products = best_ads.select(F.col("j").alias("i"), F.col("i").alias("j"), F.col("v").cast("long").alias("v"))
     square = F.col("v").cast("decimal(19,0)") * F.col("v").cast("decimal(19,0)")
     pairs = (
-        products.where("i <> j")
-        .join(lengths.select(F.col("ad_id").alias("j"), F.col("length").cast("decimal(19,0)").alias("other")), "j")
+        products.join(lengths.select(F.col("ad_id").alias("j"), F.col("length").cast("decimal(19,0)").alias("other")), "j")
         .join(lengths.select(F.col("ad_id").alias("i"), "length"), "i")
         .select(
             F.col("i").alias("ad_id"), F.col("j").alias("neighbor"), F.call_function("div", square, F.col("other")).alias("whole"),
