@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.time import utc_date
+from tessera.operators.best_products import best_products
 from tessera.operators.beta_prior import prior_size
 from tessera.operators.cells import matmul_cells, transpose
 from tessera.operators.clicks import click_rates
@@ -59,23 +60,24 @@ def ad_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     """For every referrer, the ``k`` ads never shown there that its clicks on similar ads speak for most.
 
     An ad's score is the sum of the referrer's clicks on all ads, each weighted
-    by the cosine between both ads' clicks over referrers. Similarities are
-    formed first, since there are far fewer ads than referrers.
+    by the cosine between both ads' clicks over referrers. That is a product of
+    three matrices. The two that give how much referrers have in common are
+    multiplied first; the last product holds nearly every ad for every referrer,
+    so only its best entries are kept.
     """
     shown = write_scratch(
         click_rates(label_impressions(spark, tables_dir).where("referrer is not null and ad_id is not null"), ["referrer", "ad_id"])
         .select("referrer", "ad_id", F.col("clicks").cast("double").alias("v")),
         "shown-ads",
     )
-    clicks = shown.where("v > 0").select(F.col("ad_id").alias("i"), F.col("referrer").alias("j"), "v")
+    referrers = write_scratch(shown.where("v > 0").select("referrer").distinct().withColumn("j", F.monotonically_increasing_id()), "referrers")
+    numbered = write_scratch(shown.join(referrers, "referrer").select(F.col("ad_id").alias("i"), "j", "v"), "numbered-ads")
+    clicks = numbered.where("v > 0")
     lengths = clicks.groupBy("i").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("length"))
     unit = write_scratch(clicks.join(lengths, "i").select("i", "j", (F.col("v") / F.col("length")).alias("v")), "ad-directions")
-    similar = write_scratch(matmul_cells(unit, transpose(unit)), "ad-similarities")
-    scores = write_scratch(
-        matmul_cells(similar, clicks).select(F.col("j").alias("referrer"), F.col("i").alias("ad_id"), F.col("v").alias("score"))
-        .join(shown, ["referrer", "ad_id"], "left_anti"),
-        "ad-scores",
-    )
+    common = write_scratch(matmul_cells(transpose(unit), clicks), "common-interest")
+    best_ads = best_products(unit.withColumn("scale", F.lit(1.0)), common, numbered.select("i", "j"), k, SAME_SCORE)
+    scores = write_scratch(best_ads.join(referrers, "j").select("referrer", F.col("i").alias("ad_id"), F.col("v").alias("score")), "ad-scores")
     # The first k by score alone give a limit that all ads of the result reach, those tied with the last one too.
     best = Window.partitionBy("referrer").orderBy(F.desc("score"))
     limits = scores.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k).groupBy("referrer").agg(F.min("score").alias("limit"))
