@@ -115,18 +115,12 @@ def matvec_cells(a: DataFrame, x: DataFrame, keys: Sequence[str] = ()) -> DataFr
 def gram_cells(a: DataFrame, keys: Sequence[str] = (), counted: DataFrame | None = None) -> DataFrame:
     """``A^T A`` as cells ``keys, p, q, v`` over pairs of columns sharing a row.
 
-    A row with n cells makes n * n pairs; rows with too many for one task are
-    spread over several. ``counted`` is as for :func:`matmul_cells`.
+    ``counted`` is as for :func:`matmul_cells`.
     """
-    keys = list(keys)
-    rows = (a if counted is None else counted).select(*keys, "i")
-    left = a.select(*keys, "i", F.col("j").alias("p"), F.col("v").alias("_pv"))
-    right = a.select(*keys, "i", F.col("j").alias("q"), F.col("v").alias("_qv"))
-    return (
-        balanced_join(left, right, keys + ["i"], "p", "q", heavy_keys(rows, rows, keys + ["i"]))
-        .groupBy(*keys, "p", "q")
-        .agg(F.sum(F.col("_pv") * F.col("_qv")).alias("v"))
-    )
+    cells = a.select(*keys, "i", "j", "v")
+    raw = cells if counted is None else counted
+    product = matmul_cells(transpose(cells), cells, keys, counted=(transpose(raw), raw))
+    return product.select(*keys, F.col("i").alias("p"), F.col("j").alias("q"), "v")
 
 
 def marginals(cells: DataFrame, keys: Sequence[str] = ("matrix",)) -> DataFrame:

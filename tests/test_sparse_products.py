@@ -58,6 +58,7 @@ def test_very_sparse_products_are_joined(spark, monkeypatch):
 
 def test_entries_of_a_product_are_not_shuffled(spark):
     a = _cells(spark, [("g", 0, 0, 1.0), ("g", 0, 1, 2.0)])
-    plan = C.matmul_cells(a, a, ["g"])._jdf.queryExecution().executedPlan().toString()
-    assert "hashpartitioning" in plan
-    assert not re.search(r"hashpartitioning\([^)]*\b_?[ijpq]#", plan)
+    for product in (C.matmul_cells(a, a, ["g"]), C.gram_cells(a, ["g"])):
+        plan = product._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" in plan
+        assert not re.search(r"hashpartitioning\([^)]*\b_?[ijpq]#", plan)
