@@ -62,3 +62,9 @@ def test_entries_of_a_product_are_not_shuffled(spark):
         plan = product._jdf.queryExecution().executedPlan().toString()
         assert "hashpartitioning" in plan
         assert not re.search(r"hashpartitioning\([^)]*\b_?[ijpq]#", plan)
+
+
+def test_square_is_symmetric_for_symmetric_links(spark):
+    links = [("sq/a", i, j, v) for i, j, v in [(0, 1, 0.1), (1, 0, 0.1), (1, 2, 0.7), (2, 1, 0.7), (0, 2, 0.3), (2, 0, 0.3)]]
+    square = _found(C.matmul_cells(_cells(spark, links), _cells(spark, links), ["g"]))
+    assert len(square) == 9 and all(square[g, j, i] == v for (g, i, j), v in square.items())
