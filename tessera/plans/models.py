@@ -16,9 +16,8 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,48 +134,51 @@ def _token_counts(labelled: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _numbered(pairs: DataFrame, token: str) -> DataFrame:
+    """Every distinct ``token`` with its place ``at`` in alphabetical order, worked out on the cluster."""
+    tokens = pairs.select(token).distinct().orderBy(token)
+    places = tokens.rdd.zipWithIndex().map(lambda numbered: (numbered[0][0], numbered[1]))
+    return write_scratch(pairs.sparkSession.createDataFrame(places, f"{token} string, at long"), "feature-places")
+
+
 def fit_click_model(pairs: DataFrame, max_iter: int = 500) -> tuple[float, DataFrame]:
     """The intercept and a table ``token, weight`` from at least one impression of :func:`_token_counts`.
 
     Impressions are reduced to counts per pair, which gives the same likelihood
-    with far fewer rows. Spark ML fits the model by L-BFGS with the penalty
+    with far fewer rows. Features are numbered on the cluster, so the driver
+    holds their weights but never their texts. Spark ML fits the model by L-BFGS with the penalty
     ``0.5 * (|u|^2 + |w|^2)`` on the summed log-loss (``regParam = 1/N`` on
     the mean loss); the intercept is not penalised. A model that has not
     settled after ``max_iter`` steps raises an error.
     """
-    rows = pairs.select("ref_tok", "ad_tok", F.lit(1.0).alias("label"), F.col("pos").alias("weight")).unionByName(
-        pairs.select("ref_tok", "ad_tok", F.lit(0.0).alias("label"), (F.col("all") - F.col("pos")).alias("weight"))
+    referrers, ads = _numbered(pairs, "ref_tok"), _numbered(pairs, "ad_tok")
+    first_ad = referrers.count()
+    width = first_ad + ads.count()
+    features = F.udf(lambda referrer, ad: Vectors.sparse(width, [referrer, first_ad + ad], [1.0, 1.0]), VectorUDT())
+    numbered = pairs.join(referrers.withColumnRenamed("at", "ref"), "ref_tok").join(ads.withColumnRenamed("at", "ad"), "ad_tok")
+    labelled = numbered.select(features("ref", "ad").alias("features"), "pos", (F.col("all") - F.col("pos")).alias("neg"))
+    rows = labelled.select("features", F.lit(1.0).alias("label"), F.col("pos").alias("weight")).unionByName(
+        labelled.select("features", F.lit(0.0).alias("label"), F.col("neg").alias("weight"))
     ).where(F.col("weight") > 0)
-    n = rows.agg(F.sum("weight").alias("n")).first()["n"]
-    stages = [
-        StringIndexer(inputCol="ref_tok", outputCol="ref_idx", stringOrderType="alphabetAsc"),
-        StringIndexer(inputCol="ad_tok", outputCol="ad_idx", stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=["ref_idx", "ad_idx"], outputCols=["ref_vec", "ad_vec"], dropLast=False),
-        VectorAssembler(inputCols=["ref_vec", "ad_vec"], outputCol="features"),
-        LogisticRegression(
-            featuresCol="features",
-            labelCol="label",
-            weightCol="weight",
-            regParam=1.0 / n,
-            elasticNetParam=0.0,
-            standardization=False,
-            fitIntercept=True,
-            maxIter=max_iter,
-            tol=1e-12,
-        ),
-    ]
-    model = Pipeline(stages=stages).fit(rows)
-    referrers, ads, regression = model.stages[0], model.stages[1], model.stages[-1]
+    n = pairs.agg(F.sum("all").alias("n")).first()["n"]
+    regression = LogisticRegression(
+        weightCol="weight",
+        regParam=1.0 / n,
+        elasticNetParam=0.0,
+        standardization=False,
+        fitIntercept=True,
+        maxIter=max_iter,
+        tol=1e-12,
+    ).fit(rows)
     if regression.summary.totalIterations >= max_iter:
         raise RuntimeError(f"the click model did not settle in {max_iter} steps")
     coefficients = regression.coefficients.toArray()
 
-    def weights(indexer, index: str, token: str, first: int) -> DataFrame:
-        own = coefficients[first : first + len(indexer.labels)]
+    def weights(tokens: DataFrame, token: str, own: np.ndarray) -> DataFrame:
         look_up = F.pandas_udf(lambda at: pd.Series(own[at.to_numpy(np.int64)]), "double")
-        return indexer.transform(pairs.select(token).distinct()).select(F.col(token).alias("token"), look_up(index).alias("weight"))
+        return tokens.select(F.col(token).alias("token"), look_up("at").alias("weight"))
 
-    both = weights(referrers, "ref_idx", "ref_tok", 0).unionAll(weights(ads, "ad_idx", "ad_tok", len(referrers.labels)))
+    both = weights(referrers, "ref_tok", coefficients[:first_ad]).unionAll(weights(ads, "ad_tok", coefficients[first_ad:]))
     return float(regression.intercept), write_scratch(both, "click-weights")
 
 

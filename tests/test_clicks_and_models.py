@@ -194,6 +194,19 @@ def test_logistic_model_matches_newton(spark, scratch, tmp_path_factory):
         assert abs(row["weight"] - w) <= max(1e-6, 1e-4 * abs(w))
 
 
+def test_feature_texts_are_numbered_in_order_without_the_driver(spark, monkeypatch):
+    tokens = [f"r+{'x' * (i % 7)}{i}" for i in range(300)]
+    pairs = spark.createDataFrame([(t,) for t in tokens * 2], "ref_tok string").repartition(5)
+
+    def refused(*_):
+        raise AssertionError("texts must stay on the cluster")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(pairs), "collect", refused)
+        places = models._numbered(pairs, "ref_tok")
+    assert {r.ref_tok: r.at for r in places.collect()} == {t: i for i, t in enumerate(sorted(tokens))}
+
+
 def test_backtest_scores_later_days_with_the_earlier_model(spark, tmp_path_factory):
     # Made-up logs of ten days; ad 9 is new in the last week, and clicks of that week are changed once.
     rng = np.random.default_rng(4)
