@@ -100,23 +100,19 @@ def _sum_cells(rows: DataFrame, keys) -> DataFrame:
 def _product_handler(info: DataFrame, out: str):
     fits = C.group_shapes(info, "a", "b").where("fits").select("group_name")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds four outputs; keep it for their duration (it can be
-        # recomputed from the source files if an executor is lost).
-        df = batch.persist()
-        try:
-            _merge_cells(df, batch_id)
-        finally:
-            df.unpersist()
-
-    def _merge_cells(df: DataFrame, batch_id: int) -> None:
+    def handle(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         classified = C.classify_cells(df, info)
         write_batch(classified.where(F.col("reason") != C.OK).select("matrix", "i", "j", "v", "reason"), f"{out}/quarantine", batch_id)
         valid = classified.where(F.col("reason") == C.OK).select("matrix", "i", "j", "v")
-        new_cells = _sum_cells(valid, ["matrix", "i", "j"])
+        write_batch(_sum_cells(valid, ["matrix", "i", "j"]), f"{out}/cells", batch_id)
+        # Read again, so that the products below don't add up the batch's cells anew.
+        stored = read_batches(spark, f"{out}/cells")
+        if stored is None:
+            return
+        new_cells = stored.where(F.col("batch_id") == batch_id).drop("batch_id")
         earlier = read_batches(spark, f"{out}/cells", before=batch_id)
-        old = None if earlier is None else _sum_cells(earlier, ["matrix", "i", "j"])
+        old = None if earlier is None or earlier.isEmpty() else _sum_cells(earlier, ["matrix", "i", "j"])
         d_a = C.group_operand(new_cells, "a").join(fits, "group_name", "left_semi")
         d_b = C.group_operand(new_cells, "b").join(fits, "group_name", "left_semi")
         a_after = d_a if old is None else _sum_cells(
@@ -127,9 +123,8 @@ def _product_handler(info: DataFrame, out: str):
             # Only inner indices touched by the new A cells matter for dA * B_before.
             touched = d_a.select("group_name", F.col("j").alias("i")).distinct()
             b_before = C.group_operand(old, "b").join(fits, "group_name", "left_semi").join(touched, ["group_name", "i"], "left_semi")
-            delta = delta.unionByName(C.matmul_cells(d_a, b_before, ["group_name"]))
-        write_batch(new_cells, f"{out}/cells", batch_id)
-        write_batch(_sum_cells(delta, ["group_name", "i", "j"]), f"{out}/product", batch_id)
+            delta = _sum_cells(delta.unionByName(C.matmul_cells(d_a, b_before, ["group_name"])), ["group_name", "i", "j"])
+        write_batch(delta, f"{out}/product", batch_id)
 
     return handle
 
@@ -156,4 +151,7 @@ def sparse_product_stream(
     increments = read_batches(spark, f"{out}/product")
     if increments is None:
         return spark.createDataFrame([], "group_name string, i long, j long, v double")
-    return _sum_cells(increments, ["group_name", "i", "j"]).select("group_name", "i", "j", "v")
+    first, last = increments.agg(F.min("batch_id"), F.max("batch_id")).first()
+    # One increment has every entry once.
+    product = increments if first == last else _sum_cells(increments, ["group_name", "i", "j"])
+    return product.select("group_name", "i", "j", "v")

@@ -144,3 +144,9 @@ def test_cell_store_batches_and_repeats(spark, sf001, tmp_path):
     quarantined = spark.read.parquet(f"{store}/quarantine").count()
     bad = cells.validate_matrix_cells(spark, sf001).where("reason != 'ok'").agg(F.sum("cells")).first()[0] or 0
     assert quarantined == bad
+
+
+def test_product_of_one_batch_is_not_added_up_again(spark, sf001):
+    product = incremental.sparse_product_stream(spark, sf001)
+    assert product.count() == product.select("group_name", "i", "j").distinct().count() > 0
+    assert "Exchange" not in product._jdf.queryExecution().executedPlan().toString()
