@@ -1,5 +1,6 @@
 """Systems solved in tiles and least-squares weights, held against NumPy."""
 
+import os
 from collections import defaultdict
 
 import numpy as np
@@ -46,3 +47,17 @@ def test_weights_match_numpy(spark, sf001, tile):
                 into[r.i, r.j] = r.v
         weights = np.linalg.solve(b @ b.T + np.eye(len(b)), b @ x[:, 0])
         assert [found[g][t] for t in range(len(b))] == pytest.approx(weights, rel=1e-6, abs=1e-9)
+
+
+def test_rounds_leave_only_the_last_tiles(spark, scratch):
+    """Seven rounds over a system of 25 unknowns, and one over each of 40 small ones."""
+    folder = os.path.join(scratch, "checkpoints", "tessera")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    sizes = [("large", 25)] + [(f"small{k}", 3) for k in range(40)]
+    matrix = [(s, i, j, 1.0 + 30 * (i == j)) for s, n in sizes for i in range(n) for j in range(n)]
+    right = [(s, i, 30.0 + n) for s, n in sizes for i in range(n)]
+    frames = (spark.createDataFrame(matrix, "system string, i long, j long, v double"), spark.createDataFrame(right, "system string, i long, v double"))
+    found = solve_systems(*frames, spark.createDataFrame(sizes, "system string, n long"), tile=4)
+    assert {(r.system, r.i): r.v for r in found.collect()} == {(s, i): pytest.approx(1.0) for s, n in sizes for i in range(n)}
+    # One folder of tiles, one of pivot rows, and the solutions of the small and of the large systems.
+    assert len(set(os.listdir(folder)) - before) == 4
