@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import repeats
-from tessera.llm.line_templates import drop_recurring_lines
+from tessera.llm.line_templates import drop_recurring_lines, leaves_with_parts
 from tessera.llm.mixing import mix_sources, repeat_documents
 from tessera.llm.packing import default_tokenizer, encoding, pack_sequences, plan_fillings, token_ids, token_pieces
 from tessera.llm.repeats import remove_repeated_passages, rolling_hashes
@@ -76,6 +76,15 @@ def test_mix_keeps_other_columns_and_takes_an_empty_table(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_lines_that_only_begin_alike_are_not_compared_by_word(spark):
+    # Leaf 1 shares two words of ten by chance, leaf 2 all but three that differ from line to line.
+    rows = [(1, 10, 7, 1, [1, 2, *range(100 * r, 100 * r + 8)]) for r in range(1, 40)]
+    rows += [(2, 10, 7, 1, [1, 2, 3, 100 * r, 5, 6, 101 * r, 8, 9, 102 * r]) for r in range(1, 11)]
+    lines = spark.createDataFrame(rows, "leaf long, n int, alike int, docs long, words array<int>")
+    assert [r.leaf for r in leaves_with_parts(lines, 10).collect()] == [2]
+    assert leaves_with_parts(lines, 11).count() == 0
+
+
 def test_lines_of_a_recurring_template_go(spark):
     prose = lambda i: " ".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=25))
     rows = [(i, f"{prose(i)}\nPage {i} of the user guide for model\n{prose(-i - 1)}\n\nshort") for i in range(12)]
