@@ -128,6 +128,13 @@ def test_random_matrix_uses_declared_shape(spark, sf001):
     assert dense.random_matrix(spark, sf001, matrix="no/such").count() == 0
 
 
+def test_pairs_of_small_operands_are_spread_over_tasks(spark):
+    a, b = (random_matrix(spark, *shape).withColumn("group_name", F.lit("g")) for shape in ((300, 2), (2, 300)))
+    pairs = D.pair_rows_with_columns(a, b).groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("pairs")).collect()
+    assert sum(r.pairs for r in pairs) == 300 * 300
+    assert len(pairs) > 2
+
+
 def test_random_matmul_workload_matches_numpy(spark, sf001, scratch):
     got = dense.random_matmul_workload(spark, sf001, out_dir=os.path.join(scratch, "rmm"))
     info = {r["matrix"]: (r["n_rows"], r["n_cols"]) for r in spark.read.parquet(os.path.join(sf001, "matrix_info.parquet")).collect()}
