@@ -16,6 +16,7 @@ from tessera.operators.components import connected_components
 from tessera.operators.exact import exact_dot
 from tessera.operators.random_check import MISS_CHANCE, product_verdicts, wrong_product_rows
 from tessera.plans import cells, ctr, vectors
+from tessera.sources.scratch import write_scratch
 from tessera.streaming.final_windows import closed_hourly_windows
 
 
@@ -44,6 +45,24 @@ def test_components_within_keys(spark, monkeypatch, at_once):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_components_write_in_proportion_to_the_links(spark, monkeypatch):
+    written = []
+
+    def counted(df, purpose):
+        kept = write_scratch(df, purpose)
+        written.append(kept.count())
+        return kept
+
+    monkeypatch.setattr("tessera.operators.components.LINKS_AT_ONCE", 100)
+    monkeypatch.setattr("tessera.operators.components.write_scratch", counted)
+    nodes = list(range(2000))
+    random.Random(7).shuffle(nodes)
+    path = spark.createDataFrame(list(zip(nodes, nodes[1:])), "a long, b long").repartition(4)
+    found = connected_components(path)
+    assert (found.count(), found.where("root <> 0").count()) == (1999, 0)
+    assert sum(written) < 20 * len(nodes)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_blocks_of_every_matrix(spark, data_root, folder):
     folder = os.path.join(data_root, folder)
