@@ -105,7 +105,8 @@ def attributed_pairs(spark: SparkSession, tables_dir: str, max_files_per_trigger
 
 def _run(spark, stream: DataFrame, purpose, out_dir, checkpoint, handle) -> str:
     out, ckpt = locations(spark, purpose, out_dir, checkpoint)
-    run_to_end(stream.writeStream.foreachBatch(lambda df, batch_id: handle(df, batch_id, out)), ckpt)
+    # Every row is given out in the batch that brings it, so none is needed to expire state.
+    run_to_end(stream.writeStream.foreachBatch(lambda df, batch_id: handle(df, batch_id, out)), ckpt, spark, expire_without_data=False)
     return out
 
 

@@ -81,7 +81,8 @@ def closed_hourly_windows(
     """
     out, progress = locations(spark, "final-windows", out_dir, checkpoint)
     stream = _with_arrivals(spark, tables_dir, max_files_per_trigger)
-    run_to_end(stream.writeStream.foreachBatch(lambda batch, batch_id: _publish(batch, batch_id, out)), progress)
+    # A batch without rows would publish nothing: windows close by what was logged, not by expired state.
+    run_to_end(stream.writeStream.foreachBatch(lambda batch, batch_id: _publish(batch, batch_id, out)), progress, spark, expire_without_data=False)
     known, final = read_batches(spark, f"{out}/increments"), read_batches(spark, f"{out}/final")
     if known is None:
         return spark.createDataFrame([], RATES)

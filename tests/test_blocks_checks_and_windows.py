@@ -17,7 +17,7 @@ from tessera.operators.exact import exact_dot
 from tessera.operators.random_check import MISS_CHANCE, product_verdicts, wrong_product_rows
 from tessera.plans import cells, ctr, vectors
 from tessera.sources.scratch import write_scratch
-from tessera.streaming.final_windows import closed_hourly_windows
+from tessera.streaming.final_windows import closed_hourly_windows, hourly_ctr_windows
 
 
 def plain_roots(links):
@@ -188,3 +188,8 @@ def test_final_windows_never_change_across_a_restart(spark, sf001, tmp_path):
     assert (result["is_final"] == (result["window_start"] <= ends)).all()
     batches = spark.read.parquet(f"{out}/final").groupBy("window_start").agg(F.count_distinct("batch_id").alias("n"))
     assert batches.agg(F.max("n")).first()[0] == 1 and len(written) < final["window_start"].nunique()
+
+
+def test_windows_need_no_batch_without_rows(spark, sf001, tmp_path):
+    hourly_ctr_windows(spark, sf001, str(tmp_path / "out"), str(tmp_path / "progress"))
+    assert [p.name for p in (tmp_path / "progress/offsets").iterdir() if p.name.isdigit()] == ["0"]
