@@ -132,17 +132,17 @@ def chain_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gram_matrix_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``A^T A`` of every declared matrix whose name ends in ``/a``."""
     cells, info = _inputs(spark, tables_dir)
-    valid = C.valid_cells(cells, info).where(F.col("matrix").endswith("/a"))
-    comp = C.compact_cells(valid).select("matrix", "i", "j", "v")
-    return C.gram_cells(comp, ["matrix"], counted=valid)
+    comp = C.compact_cells(C.valid_cells(cells, info).where(F.col("matrix").endswith("/a")))
+    return C.gram_cells(write_scratch(comp.select("matrix", "i", "j", "v"), "gram-operands"), ["matrix"])
 
 
 def matrix_square(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-step link weights ``S * S`` of every square matrix named ``sq/...``."""
     cells, info = _inputs(spark, tables_dir)
-    valid = C.valid_cells(cells, info).where(F.col("matrix").startswith("sq/"))
-    comp = C.compact_cells(valid).select("matrix", "i", "j", "v")
-    return C.matmul_cells(comp, comp, ["matrix"], counted=(valid, valid))
+    comp = C.compact_cells(C.valid_cells(cells, info).where(F.col("matrix").startswith("sq/")))
+    # Both operands and the plan of tiles read the same cells, so these are worked out once.
+    links = write_scratch(comp.select("matrix", "i", "j", "v"), "links")
+    return C.matmul_cells(links, links, ["matrix"])
 
 
 def dense_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 
 from tessera.operators import cells as C
 from tessera.operators.sparse_products import plan_tiles, tiled_product
+from tessera.plans import cells
 
 
 def _cells(spark, rows):
@@ -68,3 +69,8 @@ def test_square_is_symmetric_for_symmetric_links(spark):
     links = [("sq/a", i, j, v) for i, j, v in [(0, 1, 0.1), (1, 0, 0.1), (1, 2, 0.7), (2, 1, 0.7), (0, 2, 0.3), (2, 0, 0.3)]]
     square = _found(C.matmul_cells(_cells(spark, links), _cells(spark, links), ["g"]))
     assert len(square) == 9 and all(square[g, j, i] == v for (g, i, j), v in square.items())
+
+
+@pytest.mark.parametrize("job", [cells.matrix_square, cells.gram_matrix_cells])
+def test_cells_are_checked_and_merged_once(spark, sf001, job):
+    assert not [f for f in job(spark, sf001).inputFiles() if "matrix_cells" in f]
