@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import repeats
+from tessera.llm import line_templates, repeats
 from tessera.llm.line_templates import drop_recurring_lines, leaves_with_parts
 from tessera.llm.mixing import mix_sources, repeat_documents
 from tessera.llm.packing import default_tokenizer, encoding, pack_sequences, plan_fillings, token_ids, token_pieces
@@ -312,3 +312,12 @@ def test_checksum_of_tokens(spark):
     docs = spark.createDataFrame([(1, "hello there")], "doc_id long, text string")
     row = token_pieces(docs, default_tokenizer()).select("tokens", F.crc32("tokens")).first()
     assert row[1] == zlib.crc32(row[0])
+
+
+def test_texts_that_lose_lines_are_told_from_most_others(spark):
+    keys = spark.range(2000).select("id", line_templates._text_key(F.col("id").cast("string")).alias("key"))
+    marks = line_templates._marked(keys.where("id < 1000"))
+    place = F.bitmap_bucket_number(line_templates._mark(F.col("key")))
+    marked = keys.join(marks, place == F.col("block"), "left").where(line_templates._is_marked(F.col("key")))
+    assert marked.where("id < 1000").count() == 1000
+    assert marked.where("id >= 1000").count() < 10
